@@ -481,3 +481,58 @@ def merge_feed_into_current(spark: SparkSession, tables_dir: str, store: str | N
     incoming = ingest.landed_feed_rows(spark, f"{store}/ingest")
     written = ingest.merge_into_current(spark, incoming, f"{store}/current", base=t.current)
     return spark.read.parquet(written)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_transform_complaints(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the landed feed into the transformed table; returns the table."""
+    from complaintlake.streaming import jobs as streams
+    from complaintlake.streaming.sources import read_raw_stream
+
+    store = store or new_store(spark, "stream_transform")
+    t = ComplaintTables(spark, tables_dir)
+    stream = read_raw_stream(spark, t.path("complaints_raw"))
+    _await(streams.start_transform_stream(stream, t.categories, t.dispositions, f"{store}/transformed", f"{store}/checkpoint"))
+    return spark.read.parquet(f"{store}/transformed")
+
+
+def stream_current_complaints(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Maintain the latest version of every complaint from the feed as a stream."""
+    from complaintlake.streaming import jobs as streams
+    from complaintlake.streaming.sources import read_raw_stream
+
+    store = store or new_store(spark, "stream_current")
+    stream = read_raw_stream(spark, ComplaintTables(spark, tables_dir).path("complaints_raw"))
+    _await(streams.start_current_stream(stream, f"{store}/current", f"{store}/checkpoint"))
+    return streams.read_current_table(spark, f"{store}/current")
+
+
+def stream_monthly_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Running count of typed complaints per entry month from the feed as a stream."""
+    from complaintlake.streaming import jobs as streams
+    from complaintlake.streaming.sources import read_raw_stream
+
+    store = store or new_store(spark, "stream_monthly")
+    t = ComplaintTables(spark, tables_dir)
+    stream = read_raw_stream(spark, t.path("complaints_raw"))
+    _await(streams.start_monthly_counts_stream(stream, t.categories, t.dispositions, f"{store}/counts", f"{store}/checkpoint"))
+    return streams.read_monthly_counts(spark, f"{store}/counts")
+
+
+def stream_ingest_feed_pages(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Ingest fetched feed pages as a stream; returns the accepted rows."""
+    from complaintlake.streaming import jobs as streams
+    from complaintlake.streaming.sources import read_pages_stream
+
+    store = store or new_store(spark, "stream_pages")
+    stream = read_pages_stream(spark, ComplaintTables(spark, tables_dir).path("feed_pages"))
+    _await(streams.start_pages_stream(stream, f"{store}/pages", f"{store}/checkpoint"))
+    return streams.read_ingested_pages(spark, f"{store}/pages")

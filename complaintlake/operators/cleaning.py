@@ -181,18 +181,23 @@ class ZScore:
 def response_stats(df: DataFrame, column: str = "days_to_insp", threshold: float = 2.0) -> ZScore:
     """Exact count, sum and sum of squares of a whole-number column, in one pass.
 
-    Runs one distributed aggregate; only its single result row reaches the driver.
+    Runs one distributed aggregate; only its single result row reaches the
+    driver.  Sums are taken in 64-bit integers with overflow detection (exact
+    for any realistic table of bounded day counts); should a sum overflow, the
+    aggregate is repeated in 38-digit decimals.
     """
-    x = F.col(column).cast("decimal(38,0)")
-    row = (
-        df.where(F.col(column).isNotNull())
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(x).alias("total"),
-            F.sum(x * x).alias("total_sq"),
-        )
-        .first()
-    )
+    x = F.col(column)
+    present = df.where(x.isNotNull())
+    row = present.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_sum(x).alias("total"),
+        F.try_sum(x * x).alias("total_sq"),
+    ).first()
+    if row["n"] and (row["total"] is None or row["total_sq"] is None):
+        wide = x.cast("decimal(38,0)")
+        row = present.agg(
+            F.count(F.lit(1)).alias("n"), F.sum(wide).alias("total"), F.sum(wide * wide).alias("total_sq")
+        ).first()
     return ZScore(int(row["n"]), int(row["total"] or 0), int(row["total_sq"] or 0), threshold)
 
 
@@ -226,11 +231,15 @@ def clean_complaints(
     statistics are computed once over the range-filtered rows and are not
     recomputed after trimming.
     """
-    in_range = filter_response_range(transformed, low, high)
-    stats = stats or response_stats(in_range, threshold=threshold)
+    stats = stats or response_stats(filter_response_range(transformed, low, high), threshold=threshold)
+    bounds = stats.kept_range()
+    if bounds is None:
+        kept = transformed.where(F.lit(False))
+    else:
+        # the kept days form one integer range; intersect it with [low, high]
+        kept = transformed.where(F.col("days_to_insp").between(max(low, bounds[0]), min(high, bounds[1])))
     clean = (
-        filter_outliers(in_range, stats)
-        .withColumn("zscore", stats.zscore())
+        kept.withColumn("zscore", stats.zscore())
         .withColumn("address", street_address("house_number", "house_street"))
         .select(*CLEAN_COLUMNS)
     )

@@ -77,12 +77,20 @@ class CodeTable:
         return F.broadcast(self.df) if self.rows <= max_broadcast_rows else self.df
 
 
-def code_table_from(df: DataFrame, key: str, value: str) -> CodeTable:
+def code_table_from(
+    df: DataFrame, key: str, value: str, max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS
+) -> CodeTable:
     """Collapse a lookup to one row per code and validate it.
 
     Codes and labels are kept exactly as stored.  Lines repeated verbatim
     collapse to one; a code carrying two different labels raises ``ValueError``
     rather than picking one.
+
+    Validation is one job that fetches at most ``max_broadcast_rows + 1``
+    grouped codes.  The returned lookup stays a plan (read and grouped where it
+    is joined), which also tells the optimizer that codes are unique, so joins
+    whose label is not used are dropped.  It is broadcast only when the
+    validation saw at most ``max_broadcast_rows`` codes.
     """
     grouped = (
         df.select(F.col(key).alias("code"), F.col(value).alias("description"))
@@ -93,14 +101,17 @@ def code_table_from(df: DataFrame, key: str, value: str) -> CodeTable:
             F.countDistinct("description").alias("n_labels"),
         )
     )
-    check = grouped.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.max("n_labels"), F.lit(0)).alias("max_labels"),
-    ).first()
-    if check["max_labels"] > 1:
-        bad = [r["code"] for r in grouped.where("n_labels > 1").select("code").limit(10).collect()]
-        raise ValueError(f"code table has codes with conflicting labels: {bad}")
-    return CodeTable(grouped.select("code", "description"), int(check["rows"]))
+    head = grouped.limit(max_broadcast_rows + 1).collect()
+    if len(head) <= max_broadcast_rows:
+        rows = len(head)
+        bad = sorted(r["code"] for r in head if r["n_labels"] > 1)
+    else:
+        check = grouped.agg(F.count(F.lit(1)).alias("rows"), F.max("n_labels").alias("max_labels")).first()
+        rows = int(check["rows"])
+        bad = [] if check["max_labels"] <= 1 else [r["code"] for r in grouped.where("n_labels > 1").limit(10).collect()]
+    if bad:
+        raise ValueError(f"code table has codes with conflicting labels: {bad[:10]}")
+    return CodeTable(grouped.select("code", "description"), rows)
 
 
 def load_code_table(spark: SparkSession, path: str, key: str, value: str, fmt: str = "parquet") -> CodeTable:
