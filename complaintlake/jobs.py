@@ -424,7 +424,10 @@ def current_complaints(spark: SparkSession, tables_dir: str, store: str | None =
 
 
 def complaints_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2024-12-31") -> DataFrame:
-    return versions.complaints_as_of(ComplaintTables(spark, tables_dir).raw, as_of)
+    """State of every complaint as published on or before ``as_of``."""
+    path = ComplaintTables(spark, tables_dir).path("complaints_raw")
+    raw = io.read_raw_complaints(spark, path, where=versions.published_by(as_of))
+    return versions.complaints_as_of(raw, as_of)
 
 
 def backlog_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,16 +41,20 @@ def current_complaints(raw: DataFrame) -> DataFrame:
     return latest.select(*RAW_COLUMNS)
 
 
-def _stamp_prefilter(as_of: dt.date):
-    # Stamps written on or before as_of sort before the next day's stamp; this
-    # plain text comparison reaches the Parquet reader as a pushed filter.
+def published_by(as_of: dt.date | str):
+    """Text predicate on ``dobrundate`` keeping every stamp dated on or before ``as_of``.
+
+    Stamps sort as text in time order, so this plain comparison can be handed to
+    the Parquet reader to skip row groups; the exact run-date test follows it.
+    """
+    as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     return F.col("dobrundate") < F.lit((as_of + dt.timedelta(days=1)).strftime("%Y%m%d"))
 
 
 def complaints_as_of(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
     """State of every complaint as published on or before ``as_of``."""
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    visible = raw.where(_stamp_prefilter(as_of)).where(parse_run_date("dobrundate") <= F.lit(as_of))
+    visible = raw.where(published_by(as_of)).where(parse_run_date("dobrundate") <= F.lit(as_of))
     return current_complaints(visible)
 
 

@@ -34,15 +34,20 @@ def _blank_columns_to_null(df: DataFrame, columns) -> DataFrame:
     return df.select([blank_to_null(c).alias(c) for c in columns])
 
 
-def read_raw_complaints(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_complaints(spark: SparkSession, path: str, fmt: str = "parquet", where=None) -> DataFrame:
     """Read landed complaints as 15 text columns; empty strings become NULL.
 
     The schema is declared, not inferred.  Parquet binds columns by name; for CSV
-    use :func:`read_raw_csv`.
+    use :func:`read_raw_csv`.  ``where`` is an optional predicate on the stored
+    values, applied before empty strings become NULL so that the Parquet reader
+    can use it to skip data; it must keep every row the caller needs.
     """
     if fmt == "csv":
-        return read_raw_csv(spark, path)
+        df = read_raw_csv(spark, path)
+        return df if where is None else df.where(where)
     df = spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
+    if where is not None:
+        df = df.where(where)
     return _blank_columns_to_null(df, RAW_COLUMNS)
 
 
