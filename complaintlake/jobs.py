@@ -376,6 +376,18 @@ def top_zips_per_borough(spark, tables_dir, n=3, clean_table=None):
     return reports.top_zips_per_borough(_clean(spark, tables_dir, clean_table), n)
 
 
+def response_time_histogram(spark, tables_dir, bucket_days=30, clean_table=None):
+    return reports.response_time_histogram(_clean(spark, tables_dir, clean_table), bucket_days)
+
+
+def monthly_response_trend(spark, tables_dir, clean_table=None):
+    return reports.monthly_response_trend(_clean(spark, tables_dir, clean_table))
+
+
+def special_district_summary(spark, tables_dir, clean_table=None):
+    return reports.special_district_summary(_clean(spark, tables_dir, clean_table))
+
+
 def category_response_stats(spark, tables_dir, clean_table=None):
     return reports.category_response_stats(_clean(spark, tables_dir, clean_table))
 

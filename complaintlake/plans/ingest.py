@@ -29,7 +29,7 @@ from complaintlake.sources.feed_pages import (
     failed_attempts,
     latest_successful_attempts,
     page_records,
-    validate_feed_records,
+    classify_feed_records,
 )
 
 LEDGER_SCHEMA = "request_url string, page_id bigint, fetched_at timestamp_ntz, run_id string"
@@ -63,9 +63,11 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
     n_pages = fresh.count()
     if n_pages == 0:
         return {"run_id": None, "pages": 0}
-    accepted, quarantine = validate_feed_records(page_records(fresh))
-    accepted.write.mode("overwrite").parquet(f"{store}/accepted/run_id={run_id}")
-    quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/run_id={run_id}")
+    # every page is parsed once; accepted and quarantined lines land in one table
+    marked = classify_feed_records(page_records(fresh))
+    marked.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")).write.mode(
+        "overwrite"
+    ).partitionBy("outcome").parquet(f"{store}/records/run_id={run_id}")
     attempts = failed_attempts(pages).join(fresh.select("request_url"), "request_url", "left_semi")
     attempts.write.mode("overwrite").parquet(f"{store}/failed_attempts/run_id={run_id}")
     fresh.select("request_url", "page_id", "fetched_at", F.lit(run_id).alias("run_id")).write.mode("append").parquet(
@@ -74,23 +76,32 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
     return {"run_id": run_id, "pages": n_pages}
 
 
+def _committed_records(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        records = spark.read.parquet(f"{store}/records")
+    except AnalysisException:
+        return None
+    chosen = _chosen_pages(spark, store).select("page_id", "run_id")
+    return records.join(chosen, ["page_id", "run_id"], "left_semi")
+
+
 def landed_feed_rows(spark: SparkSession, store: str) -> DataFrame:
     """Accepted rows of every URL's latest committed attempt.
 
     Columns: the 15 raw columns, page_id and the fetch time of the page.
     """
-    chosen = _chosen_pages(spark, store)
-    rows = _read_or_empty(spark, f"{store}/accepted", ACCEPTED_SCHEMA)
-    return rows.join(chosen.select("page_id", "run_id"), ["page_id", "run_id"], "left_semi").select(
-        *RAW_COLUMNS, "page_id", "fetched_at"
-    )
+    records = _committed_records(spark, store)
+    if records is None:
+        return spark.createDataFrame([], ACCEPTED_SCHEMA).drop("run_id")
+    return records.where(F.col("outcome") == "accepted").select(*RAW_COLUMNS, "page_id", "fetched_at")
 
 
 def quarantined_lines(spark: SparkSession, store: str) -> DataFrame:
     """Rejected lines of every URL's latest committed attempt, with page_id and reason."""
-    chosen = _chosen_pages(spark, store)
-    rows = _read_or_empty(spark, f"{store}/quarantine", "page_id bigint, request_url string, line int, reason string, text string, run_id string")
-    return rows.join(chosen.select("page_id", "run_id"), ["page_id", "run_id"], "left_semi").drop("run_id")
+    records = _committed_records(spark, store)
+    if records is None:
+        return spark.createDataFrame([], "page_id bigint, request_url string, line int, reason string, text string")
+    return records.where(F.col("outcome") == "quarantine").select("page_id", "request_url", "line", "reason", "text")
 
 
 def committed_pages(spark: SparkSession, store: str) -> DataFrame:

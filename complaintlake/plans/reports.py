@@ -32,6 +32,19 @@ QUARTILES = (0.25, 0.5, 0.75, 0.9)
 MONTH_CUTOFF = "2015-12-31"
 
 
+def exact_percentile(column: str, q):
+    """Continuous percentile(s) of a whole-number column, exact to the double.
+
+    For whole numbers the interpolated percentile at these fractions has at
+    most two decimals, so rounding to six removes floating noise of the
+    interpolation and yields the double nearest the exact value.
+    """
+    if isinstance(q, (list, tuple)):
+        values = F.percentile(F.col(column), F.array(*[F.lit(p) for p in q]))
+        return F.transform(values, lambda v: F.round(v, 6))
+    return F.round(F.percentile(F.col(column), F.lit(q)), 6)
+
+
 def _count(name: str = "total") -> Column:
     return F.count(F.lit(1)).alias(name)
 
@@ -68,7 +81,7 @@ def borough_summary(clean: DataFrame, populations: Mapping[str, int] = BOROUGH_P
 
 def response_percentiles(clean: DataFrame) -> DataFrame:
     """Per borough: exact interpolated 25th, 50th, 75th and 90th percentiles."""
-    q = F.percentile(F.col("days_to_insp"), F.array(*[F.lit(p) for p in QUARTILES]))
+    q = exact_percentile("days_to_insp", QUARTILES)
     return (
         clean.groupBy("borough")
         .agg(q.alias("__q"))
@@ -82,7 +95,7 @@ def response_percentiles(clean: DataFrame) -> DataFrame:
 
 def response_box_stats(clean: DataFrame) -> DataFrame:
     """Per borough: minimum, quartiles and maximum of days to inspection."""
-    q = F.percentile(F.col("days_to_insp"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    q = exact_percentile("days_to_insp", (0.25, 0.5, 0.75))
     return (
         clean.groupBy("borough")
         .agg(F.min("days_to_insp").alias("min_days"), q.alias("__q"), F.max("days_to_insp").alias("max_days"))
@@ -226,7 +239,7 @@ def top_zips_per_borough(clean: DataFrame, n: int = 3) -> DataFrame:
 def _days_profile(clean: DataFrame, keys: list[str], mean_name: str, with_median: bool) -> DataFrame:
     aggs = [_count(), F.avg("days_to_insp").alias(mean_name)]
     if with_median:
-        aggs.append(F.percentile(F.col("days_to_insp"), F.lit(0.5)).alias("median_days"))
+        aggs.append(exact_percentile("days_to_insp", 0.5).alias("median_days"))
     return clean.groupBy(*keys).agg(*aggs)
 
 
@@ -250,7 +263,7 @@ def borough_scorecard(clean: DataFrame, populations: Mapping[str, int] = BOROUGH
 
     Computed in a single aggregation over the clean rows.
     """
-    q = F.percentile(F.col("days_to_insp"), F.array(*[F.lit(p) for p in QUARTILES]))
+    q = exact_percentile("days_to_insp", QUARTILES)
     per_borough = (
         clean.where(F.col("borough").isin(list(populations)))
         .groupBy("borough")
@@ -319,6 +332,42 @@ def borough_share(transformed: DataFrame) -> DataFrame:
     return counts.select("borough", "total", percent_label(F.col("total"), whole).alias("share"))
 
 
+def response_time_histogram(clean: DataFrame, bucket_days: int = 30) -> DataFrame:
+    """Per borough and bucket of ``bucket_days`` days: complaints in it.
+
+    ``bucket_start`` is the first day of the bucket (0, 30, 60, ...).  The
+    distribution chart needs these counts, not every clean row.
+    """
+    if bucket_days < 1:
+        raise ValueError("bucket_days must be a positive whole number")
+    start = (F.floor(F.col("days_to_insp") / bucket_days) * bucket_days).cast("long")
+    return (
+        clean.groupBy("borough", start.alias("bucket_start"))
+        .agg(_count())
+        .orderBy(F.col("borough").asc_nulls_last(), "bucket_start")
+    )
+
+
+def monthly_response_trend(clean: DataFrame, after: str = MONTH_CUTOFF) -> DataFrame:
+    """Per entry month after ``after``: complaints, mean and median days to inspection."""
+    return (
+        clean.select(report_month("report_date").alias("month"), "days_to_insp")
+        .where(F.col("month") > F.lit(after).cast("date"))
+        .groupBy("month")
+        .agg(
+            _count(),
+            F.avg("days_to_insp").alias("mean_days"),
+            exact_percentile("days_to_insp", 0.5).alias("median_days"),
+        )
+        .orderBy("month")
+    )
+
+
+def special_district_summary(clean: DataFrame) -> DataFrame:
+    """Per special-district value ('No' when none): complaints and mean days."""
+    return _days_profile(clean, ["special_district"], "avg_days", False).orderBy("special_district")
+
+
 # Reports recomputed together by the dashboard refresh, by table name.
 DASHBOARD_REPORTS = {
     "borough_summary": borough_summary,

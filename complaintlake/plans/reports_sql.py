@@ -30,13 +30,13 @@ JOIN {POPULATION} USING (borough)
 ORDER BY borough"""
 
 RESPONSE_PERCENTILES_SQL = STAGES + """
-SELECT borough, quantile_cont(days_to_insp, 0.25) AS p25, quantile_cont(days_to_insp, 0.5) AS median,
-       quantile_cont(days_to_insp, 0.75) AS p75, quantile_cont(days_to_insp, 0.9) AS p90
+SELECT borough, round(quantile_cont(days_to_insp, 0.25), 6) AS p25, round(quantile_cont(days_to_insp, 0.5), 6) AS median,
+       round(quantile_cont(days_to_insp, 0.75), 6) AS p75, round(quantile_cont(days_to_insp, 0.9), 6) AS p90
 FROM clean GROUP BY borough ORDER BY borough NULLS LAST"""
 
 RESPONSE_BOX_STATS_SQL = STAGES + """
-SELECT borough, min(days_to_insp) AS min_days, quantile_cont(days_to_insp, 0.25) AS q1,
-       quantile_cont(days_to_insp, 0.5) AS median, quantile_cont(days_to_insp, 0.75) AS q3,
+SELECT borough, min(days_to_insp) AS min_days, round(quantile_cont(days_to_insp, 0.25), 6) AS q1,
+       round(quantile_cont(days_to_insp, 0.5), 6) AS median, round(quantile_cont(days_to_insp, 0.75), 6) AS q3,
        max(days_to_insp) AS max_days
 FROM clean GROUP BY borough ORDER BY borough NULLS LAST"""
 
@@ -96,22 +96,22 @@ WHERE rank <= 3 ORDER BY borough, rank"""
 
 CATEGORY_RESPONSE_STATS_SQL = STAGES + """
 SELECT comp_category, description, count(*) AS total, avg(days_to_insp) AS mean_days,
-       quantile_cont(days_to_insp, 0.5) AS median_days
+       round(quantile_cont(days_to_insp, 0.5), 6) AS median_days
 FROM clean GROUP BY comp_category, description"""
 
 COMMUNITY_BOARD_SUMMARY_SQL = STAGES + """
 SELECT community_board, count(*) AS total, avg(days_to_insp) AS avg_days FROM clean GROUP BY community_board"""
 
 UNIT_WORKLOAD_SQL = STAGES + """
-SELECT comp_unit, count(*) AS total, avg(days_to_insp) AS avg_days, quantile_cont(days_to_insp, 0.5) AS median_days
+SELECT comp_unit, count(*) AS total, avg(days_to_insp) AS avg_days, round(quantile_cont(days_to_insp, 0.5), 6) AS median_days
 FROM clean GROUP BY comp_unit"""
 
 BOROUGH_SCORECARD_SQL = STAGES + f"""
 SELECT borough, total, {_RATE} AS complaints_per_100k, {_AVG} AS avg_response_days, p25, median, p75, p90
 FROM (SELECT borough, count(*) AS total, CAST(sum(days_to_insp) AS HUGEINT) AS sdays,
              CAST(count(days_to_insp) AS HUGEINT) AS ndays,
-             quantile_cont(days_to_insp, 0.25) AS p25, quantile_cont(days_to_insp, 0.5) AS median,
-             quantile_cont(days_to_insp, 0.75) AS p75, quantile_cont(days_to_insp, 0.9) AS p90
+             round(quantile_cont(days_to_insp, 0.25), 6) AS p25, round(quantile_cont(days_to_insp, 0.5), 6) AS median,
+             round(quantile_cont(days_to_insp, 0.75), 6) AS p75, round(quantile_cont(days_to_insp, 0.9), 6) AS p90
       FROM clean GROUP BY borough) a
 JOIN {POPULATION} USING (borough)
 ORDER BY borough"""
@@ -126,3 +126,16 @@ PERCENT_LABEL_SQL = STAGES + f"""
 SELECT borough, total, {_hundredths_text(_H)} || '%' AS share
 FROM (SELECT borough, count(*) AS total, CAST(sum(count(*)) OVER () AS HUGEINT) AS whole
       FROM transformed GROUP BY borough)"""
+
+RESPONSE_TIME_HISTOGRAM_SQL = STAGES + """
+SELECT borough, CAST(floor(days_to_insp / 30) * 30 AS BIGINT) AS bucket_start, count(*) AS total
+FROM clean GROUP BY 1, 2 ORDER BY borough NULLS LAST, bucket_start"""
+
+MONTHLY_RESPONSE_TREND_SQL = STAGES + """
+SELECT month, count(*) AS total, avg(days_to_insp) AS mean_days, round(quantile_cont(days_to_insp, 0.5), 6) AS median_days
+FROM (SELECT CAST(date_trunc('month', report_date) AS DATE) AS month, days_to_insp FROM clean)
+WHERE month > DATE '2015-12-31' GROUP BY month ORDER BY month"""
+
+SPECIAL_DISTRICT_SUMMARY_SQL = STAGES + """
+SELECT special_district, count(*) AS total, avg(days_to_insp) AS avg_days
+FROM clean GROUP BY special_district ORDER BY special_district"""

@@ -125,28 +125,55 @@ def rejection_reason():
     return F.concat_ws(",", *[F.when(cond, F.lit(name)) for cond, name in checks])
 
 
+def classify_feed_records(records: DataFrame) -> DataFrame:
+    """Mark every record of :func:`page_records` with ``reason`` (NULL when accepted).
+
+    Columns: the 15 raw columns, page_id, request_url, fetched_at, line, reason
+    and the line's text (the raw text for unreadable lines, the joined values
+    otherwise).
+    """
+    reason = F.coalesce(F.col("problem"), F.when(rejection_reason() != "", rejection_reason()))
+    text = F.coalesce(F.col("text"), F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in RAW_COLUMNS]))
+    return records.select(
+        *RAW_COLUMNS, "page_id", "request_url", "fetched_at", "line", reason.alias("reason"), text.alias("text")
+    )
+
+
+def split_outcomes(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows (15 raw columns, page_id, fetched_at) and quarantined lines of marked records."""
+    accepted = marked.where(F.col("reason").isNull()).select(*RAW_COLUMNS, "page_id", "fetched_at")
+    quarantine = marked.where(F.col("reason").isNotNull()).select("page_id", "request_url", "line", "reason", "text")
+    return accepted, quarantine
+
+
 def validate_feed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split records of :func:`page_records` into accepted rows and a quarantine.
 
     Accepted rows have the 15 raw columns, page_id and fetched_at.  The quarantine has
     page_id, request_url, line, reason and the raw text or values of the line.
     """
-    reason = F.coalesce(F.col("problem"), F.when(rejection_reason() != "", rejection_reason()))
-    marked = records.withColumn("reason", reason)
-    accepted = marked.where(F.col("reason").isNull()).select(*RAW_COLUMNS, "page_id", "fetched_at")
-    quarantine = marked.where(F.col("reason").isNotNull()).select(
-        "page_id",
-        "request_url",
-        "line",
-        "reason",
-        F.coalesce(F.col("text"), F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in RAW_COLUMNS])).alias(
-            "text"
-        ),
-    )
-    return accepted, quarantine
+    return split_outcomes(classify_feed_records(records))
 
 
 def ingest_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted rows and quarantined lines of the latest successful attempt of every page."""
     accepted, quarantine = validate_feed_records(page_records(latest_successful_attempts(pages)))
     return accepted.select(*RAW_COLUMNS, "page_id"), quarantine
+
+
+def fetch_pages(spark, urls: list[str], timeout: float = 60.0) -> DataFrame:
+    """Fetch page URLs on the executors as attempt rows (one partition per URL)."""
+    import json
+
+    from complaintlake.sources import http_pages
+
+    cloudpickle.register_pickle_by_value(http_pages)
+    spark.dataSource.register(http_pages.FeedPagesDataSource)
+    return (
+        spark.read.format(http_pages.FORMAT_NAME).option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load()
+    )
+
+
+def read_http_csv(spark, urls: list[str], timeout: float = 60.0) -> DataFrame:
+    """Raw complaint rows (15 columns plus page_id) of freshly fetched pages."""
+    return read_feed_pages(fetch_pages(spark, urls, timeout))

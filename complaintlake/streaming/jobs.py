@@ -27,7 +27,7 @@ from complaintlake.operators.cleaning import transform_complaints
 from complaintlake.operators.enrich import enrich_complaints
 from complaintlake.plans.ingest import latest_version_path
 from complaintlake.schemas import RAW_COLUMNS
-from complaintlake.sources.feed_pages import failed_attempts, page_records, validate_feed_records
+from complaintlake.sources.feed_pages import classify_feed_records, failed_attempts, page_records
 from complaintlake.sources.tables import CodeTable
 
 _VALUES = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
@@ -116,14 +116,19 @@ def start_pages_stream(pages_stream: DataFrame, store: str, checkpoint: str, ava
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch_id={batch_id:012d}"
+        batch = batch.persist()
         ok = batch.where((F.col("http_status") == 200) & F.col("body").isNotNull())
         chosen = ok.groupBy("request_url").agg(F.max(F.struct("fetched_at", "page_id", "body")).alias("__a"))
-        chosen = chosen.select("__a.page_id", "request_url", "__a.fetched_at", "__a.body")
+        chosen = chosen.select("__a.page_id", "request_url", "__a.fetched_at", "__a.body").persist()
         chosen.select("request_url", "page_id", "fetched_at").write.mode("overwrite").parquet(f"{store}/attempts/{tag}")
-        accepted, quarantine = validate_feed_records(page_records(chosen))
-        accepted.write.mode("overwrite").parquet(f"{store}/accepted/{tag}")
-        quarantine.write.mode("overwrite").parquet(f"{store}/quarantine/{tag}")
+        marked = classify_feed_records(page_records(chosen))
+        outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+        marked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+            f"{store}/records/{tag}"
+        )
         failed_attempts(batch).write.mode("overwrite").parquet(f"{store}/failed_attempts/{tag}")
+        chosen.unpersist()
+        batch.unpersist()
 
     writer = pages_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
@@ -135,13 +140,17 @@ def _winning_pages(spark: SparkSession, store: str) -> DataFrame:
     return best.select(F.col("__b.page_id").alias("page_id"))
 
 
+def _winning_records(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(f"{store}/records").join(_winning_pages(spark, store), "page_id", "left_semi")
+
+
 def read_ingested_pages(spark: SparkSession, store: str) -> DataFrame:
     """Accepted rows of each URL's latest successful attempt: 15 raw columns and page_id."""
-    rows = spark.read.parquet(f"{store}/accepted")
-    return rows.join(_winning_pages(spark, store), "page_id", "left_semi").select(*RAW_COLUMNS, "page_id")
+    rows = _winning_records(spark, store).where(F.col("outcome") == "accepted")
+    return rows.select(*RAW_COLUMNS, "page_id")
 
 
 def read_page_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Rejected lines of each URL's latest successful attempt, with page_id and reason."""
-    rows = spark.read.parquet(f"{store}/quarantine")
-    return rows.join(_winning_pages(spark, store), "page_id", "left_semi").drop("batch_id")
+    rows = _winning_records(spark, store).where(F.col("outcome") == "quarantine")
+    return rows.select("page_id", "request_url", "line", "reason", "text")

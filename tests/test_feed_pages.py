@@ -151,3 +151,24 @@ def test_read_feed_pages_matches_reference_reader(spark, medium_tables):
             expected[row + (page_id,)] += 1
     got = Counter(tuple(r) for r in feed_pages.read_feed_pages(spark.read.parquet(path)).collect())
     assert got == expected
+
+
+def test_http_source_reads_file_pages_and_fails_on_a_missing_one(spark, medium_tables, scratch):
+    import os
+
+    path = f"{medium_tables}/feed_pages.parquet"
+    bodies = duckdb.sql(
+        f"SELECT body FROM read_parquet('{path}') WHERE http_status = 200 AND body IS NOT NULL ORDER BY page_id LIMIT 2"
+    ).fetchall()
+    urls = []
+    for i, (body,) in enumerate(bodies):
+        file = os.path.join(scratch, f"page{i}.csv")
+        with open(file, "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+        urls.append("file://" + file)
+    rows = feed_pages.read_http_csv(spark, urls).collect()
+    expected = sum(len(reference_rows(b)) for (b,) in bodies)
+    assert len(rows) == expected and expected > 0
+    assert {r["page_id"] for r in rows} <= {0, 1}
+    with pytest.raises(Exception):
+        feed_pages.read_http_csv(spark, urls + ["file://" + os.path.join(scratch, "missing.csv")]).collect()

@@ -46,8 +46,12 @@ def test_uncommitted_run_leaves_nothing_visible(spark, scratch):
     t = dt.datetime(2026, 7, 1)
     pages = pages_frame(spark, [(1, "u1", t, 200, page({"complaint_number": "1"}))])
     # rows written by a run that stopped before committing its ledger entries
-    stray = spark.createDataFrame([tuple(["x"] * 15) + (1, t)], ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", page_id long, fetched_at timestamp_ntz")
-    stray.write.parquet(f"{scratch}/accepted/run_id=stopped")
+    stray = spark.createDataFrame(
+        [tuple(["x"] * 15) + (1, "u1", t, 1, None, "x")],
+        ", ".join(f"{c} string" for c in RAW_COLUMNS)
+        + ", page_id long, request_url string, fetched_at timestamp_ntz, line int, reason string, text string",
+    )
+    stray.write.parquet(f"{scratch}/records/run_id=stopped/outcome=accepted")
     assert ingest.landed_feed_rows(spark, scratch).count() == 0
     ingest.ingest_feed_pages_run(spark, pages, scratch)
     assert [r["complaint_number"] for r in ingest.landed_feed_rows(spark, scratch).collect()] == ["1"]
@@ -66,3 +70,13 @@ def test_merge_into_current_is_versioned_and_idempotent(spark, scratch):
     a, b = spark_rows(spark.read.parquet(first)), spark_rows(spark.read.parquet(second))
     assert same_rows(a, b)[0]
     assert sorted((r[0], r[14]) for r in a) == [("1", "20260702000000"), ("2", "20260702000000")]
+
+
+def test_quarantined_lines_are_kept_with_reason(spark, scratch):
+    t = dt.datetime(2026, 7, 1)
+    body = page({"complaint_number": "1"}) + "\n" + ",".join(["short"] * 3) + '\n"cut'
+    pages = pages_frame(spark, [(9, "u9", t, 200, body)])
+    ingest.ingest_feed_pages_run(spark, pages, scratch)
+    reasons = sorted(r["reason"] for r in ingest.quarantined_lines(spark, scratch).collect())
+    assert reasons == ["field_count", "unclosed_quote"]
+    assert ingest.landed_feed_rows(spark, scratch).count() == 1
