@@ -13,6 +13,7 @@ Rankings break ties on every output column, ascending, NULLs last, so a cut at
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +46,18 @@ def exact_percentile(column: str, q):
     return F.round(F.percentile(F.col(column), F.lit(q)), 6)
 
 
+def _months_after(after: str) -> Column:
+    """Rows whose entry month starts after ``after``, as a plain date bound.
+
+    ``trunc(report_date, 'month') > after`` holds exactly when report_date is on
+    or after the first month start following ``after``; the plain comparison
+    reaches the Parquet reader of a stored clean table.
+    """
+    day = dt.date.fromisoformat(after)
+    first = dt.date(day.year + (day.month == 12), day.month % 12 + 1, 1)
+    return F.col("report_date") >= F.lit(first)
+
+
 def _count(name: str = "total") -> Column:
     return F.count(F.lit(1)).alias(name)
 
@@ -141,8 +154,8 @@ def yearly_counts(clean: DataFrame) -> DataFrame:
 def monthly_counts(clean: DataFrame, after: str = MONTH_CUTOFF) -> DataFrame:
     """Complaints per month of entry for months starting after ``after``."""
     return (
-        clean.select(report_month("report_date").alias("month"))
-        .where(F.col("month") > F.lit(after).cast("date"))
+        clean.where(_months_after(after))
+        .select(report_month("report_date").alias("month"))
         .groupBy("month")
         .agg(_count())
         .orderBy("month")
@@ -152,8 +165,8 @@ def monthly_counts(clean: DataFrame, after: str = MONTH_CUTOFF) -> DataFrame:
 def monthly_counts_by_borough(clean: DataFrame, after: str = MONTH_CUTOFF) -> DataFrame:
     """Complaints per (month, borough) for months starting after ``after``."""
     return (
-        clean.select(report_month("report_date").alias("month"), "borough")
-        .where(F.col("month") > F.lit(after).cast("date"))
+        clean.where(_months_after(after))
+        .select(report_month("report_date").alias("month"), "borough")
         .groupBy("month", "borough")
         .agg(_count())
         .orderBy("month", F.col("borough").asc_nulls_last())
@@ -351,8 +364,8 @@ def response_time_histogram(clean: DataFrame, bucket_days: int = 30) -> DataFram
 def monthly_response_trend(clean: DataFrame, after: str = MONTH_CUTOFF) -> DataFrame:
     """Per entry month after ``after``: complaints, mean and median days to inspection."""
     return (
-        clean.select(report_month("report_date").alias("month"), "days_to_insp")
-        .where(F.col("month") > F.lit(after).cast("date"))
+        clean.where(_months_after(after))
+        .select(report_month("report_date").alias("month"), "days_to_insp")
         .groupBy("month")
         .agg(
             _count(),

@@ -32,3 +32,9 @@ def test_clean_scan_reads_only_needed_columns(spark, small_tables):
     plan = plan_of(jobs.borough_summary(spark, small_tables))
     for schema in [part.split("\n")[0] for part in plan.split("ReadSchema:")[1:]]:
         assert "bin:" not in schema and "community_board" not in schema and "special_district" not in schema
+
+
+def test_month_cutoff_reaches_the_scan_of_a_stored_clean_table(spark, small_tables, scratch):
+    stored = jobs.clean_complaints(spark, small_tables, store=scratch)
+    plan = plan_of(reports.monthly_counts(stored))
+    assert "GreaterThanOrEqual(report_date,2016-01-01)" in plan
