@@ -119,21 +119,25 @@ def write_enriched_snapshot(spark: SparkSession, tables_dir: str, store: str | N
 
 
 def sentence_case_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw status with only its first character upper case."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("status", C.sentence_case("status").alias("status_sentence"))
 
 
 def zip5(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw postal code cut to five characters."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("zip_code", C.zip5("zip_code").alias("zip"))
 
 
 def street_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """House number and street joined into one address text."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("house_number", "house_street", C.street_address("house_number", "house_street").alias("address"))
 
 
 def parse_us_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry, disposition and inspection dates parsed from month/day/year text."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select(
         "complaint_number",
@@ -144,46 +148,55 @@ def parse_us_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run date of each publication stamp."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("dobrundate", C.parse_run_date("dobrundate").alias("run_date"))
 
 
 def days_to_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed days from entry to inspection; NULL for an exactly 'Active' status."""
     raw = ComplaintTables(spark, tables_dir).raw
     days = C.days_to_inspection("status", C.parse_us_date("date_entered"), C.parse_us_date("inspection_date"))
     return raw.select("complaint_number", "status", days.alias("days_to_insp"))
 
 
 def default_special_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Special district with 'No' for a missing value."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("complaint_number", C.default_special_district("special_district").alias("special_district"))
 
 
 def resolution_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'Pending' without an inspection date, 'Resolved' with one."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("complaint_number", "inspection_date", C.resolution_status("inspection_date").alias("comp_resolution"))
 
 
 def classify_action(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome action of each disposition code."""
     raw = ComplaintTables(spark, tables_dir).raw
     return raw.select("complaint_number", "disposition_code", C.classify_action("disposition_code").alias("action"))
 
 
 def report_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day of each typed complaint's entry month."""
     t = ComplaintTables(spark, tables_dir).transformed
     return t.select("id", "report_date", C.report_month("report_date").alias("month"))
 
 
 def report_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar year of each typed complaint's entry date."""
     t = ComplaintTables(spark, tables_dir).transformed
     return t.select("id", "report_date", C.report_year("report_date").alias("year"))
 
 
 def per_capita_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed complaints per 100,000 residents of each known borough."""
     return reports.per_capita_report(ComplaintTables(spark, tables_dir).transformed)
 
 
 def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's share of typed complaints as a percentage label."""
     return reports.borough_share(ComplaintTables(spark, tables_dir).transformed)
 
 
@@ -191,23 +204,27 @@ def percent_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_category_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw complaint with its category label."""
     t = ComplaintTables(spark, tables_dir)
     out = enrich.attach_category_description(t.raw, t.categories)
     return out.select("complaint_number", "complaint_category", "complaint_description")
 
 
 def attach_disposition_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw complaint with its disposition label."""
     t = ComplaintTables(spark, tables_dir)
     out = enrich.attach_disposition_description(t.raw, t.dispositions)
     return out.select("complaint_number", "disposition_code", "bis_description")
 
 
 def attach_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw complaint with its borough."""
     raw = ComplaintTables(spark, tables_dir).raw
     return enrich.attach_borough(raw).select("complaint_number", "borough")
 
 
 def attach_population(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    """Clean complaints of known boroughs with the borough population."""
     clean = _clean(spark, tables_dir, clean_table)
     return enrich.attach_population(clean).select("id", "borough", "population")
 
@@ -221,10 +238,12 @@ def enrich_complaints(spark: SparkSession, tables_dir: str, store: str | None =
 
 
 def canonical_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows under the library's canonical column names."""
     return cleaning.canonical_columns(ComplaintTables(spark, tables_dir).enriched)
 
 
 def require_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw complaints with all seven required fields present."""
     return cleaning.require_fields(ComplaintTables(spark, tables_dir).raw)
 
 
@@ -236,15 +255,18 @@ def transform_complaints(spark: SparkSession, tables_dir: str, store: str | None
 
 
 def filter_response_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed complaints inspected 0 to 365 days after entry."""
     return ComplaintTables(spark, tables_dir).in_range
 
 
 def add_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table z-score of days to inspection for complaints inspected within a year."""
     t = ComplaintTables(spark, tables_dir)
     return cleaning.add_zscore(t.in_range, t.stats).select("id", "borough", "days_to_insp", "zscore")
 
 
 def filter_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints inspected within a year whose z-score is below two in absolute value."""
     t = ComplaintTables(spark, tables_dir)
     scored = cleaning.add_zscore(t.in_range, t.stats)
     return cleaning.filter_outliers(scored, t.stats).select("id", "borough", "days_to_insp", "zscore")
@@ -293,126 +315,167 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, store: str |
 
 
 def borough_summary(spark, tables_dir, clean_table=None):
+    """Per known borough: complaints, complaints per 100,000 residents, mean days to inspection."""
     return reports.borough_summary(_clean(spark, tables_dir, clean_table))
 
 
 def response_percentiles(spark, tables_dir, clean_table=None):
+    """Per borough: exact 25th, 50th, 75th and 90th percentiles of days to inspection."""
     return reports.response_percentiles(_clean(spark, tables_dir, clean_table))
 
 
 def response_box_stats(spark, tables_dir, clean_table=None):
+    """Per borough: minimum, quartiles and maximum of days to inspection."""
     return reports.response_box_stats(_clean(spark, tables_dir, clean_table))
 
 
 def response_times(spark, tables_dir, clean_table=None):
+    """Every clean complaint's borough and days to inspection, unaggregated."""
     return reports.response_times(_clean(spark, tables_dir, clean_table))
 
 
 def action_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per outcome action, largest first."""
     return reports.action_counts(_clean(spark, tables_dir, clean_table))
 
 
 def action_share(spark, tables_dir, clean_table=None):
+    """Each outcome action's count and percentage share of clean complaints."""
     return reports.action_share(_clean(spark, tables_dir, clean_table))
 
 
 def yearly_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per calendar year of entry."""
     return reports.yearly_counts(_clean(spark, tables_dir, clean_table))
 
 
 def monthly_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per entry month from January 2016."""
     return reports.monthly_counts(_clean(spark, tables_dir, clean_table))
 
 
 def monthly_counts_by_borough(spark, tables_dir, clean_table=None):
+    """Clean complaints per entry month (from January 2016) and borough."""
     return reports.monthly_counts_by_borough(_clean(spark, tables_dir, clean_table))
 
 
 def yearly_action_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per entry year and outcome action."""
     return reports.yearly_action_counts(_clean(spark, tables_dir, clean_table))
 
 
 def zip_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per (borough, postal code) pair."""
     return reports.zip_counts(_clean(spark, tables_dir, clean_table))
 
 
 def building_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per (building id, street address) pair."""
     return reports.building_counts(_clean(spark, tables_dir, clean_table))
 
 
 def category_counts(spark, tables_dir, clean_table=None):
+    """Clean complaints per (category code, label) pair."""
     return reports.category_counts(_clean(spark, tables_dir, clean_table))
 
 
 def top_zips(spark, tables_dir, n=3, clean_table=None):
+    """The n (borough, postal code) pairs with the most clean complaints."""
     return reports.top_zips(_clean(spark, tables_dir, clean_table), n)
 
 
 def bottom_zips(spark, tables_dir, n=3, clean_table=None):
+    """The n (borough, postal code) pairs with the fewest clean complaints."""
     return reports.bottom_zips(_clean(spark, tables_dir, clean_table), n)
 
 
 def top_buildings(spark, tables_dir, n=10, clean_table=None):
+    """The n (address, building) pairs with the most clean complaints."""
     return reports.top_buildings(_clean(spark, tables_dir, clean_table), n)
 
 
 def most_common_categories(spark, tables_dir, n=5, clean_table=None):
+    """The n (category code, label) pairs with the most clean complaints."""
     return reports.most_common_categories(_clean(spark, tables_dir, clean_table), n)
 
 
 def least_common_categories(spark, tables_dir, n=5, clean_table=None):
+    """The n (category code, label) pairs with the fewest clean complaints."""
     return reports.least_common_categories(_clean(spark, tables_dir, clean_table), n)
 
 
 def fastest_inspections(spark, tables_dir, n=5, clean_table=None):
+    """The n clean complaints inspected soonest after entry."""
     return reports.fastest_inspections(_clean(spark, tables_dir, clean_table), n)
 
 
 def slowest_inspections(spark, tables_dir, n=5, clean_table=None):
+    """The n clean complaints inspected latest after entry."""
     return reports.slowest_inspections(_clean(spark, tables_dir, clean_table), n)
 
 
 def top_zips_per_borough(spark, tables_dir, n=3, clean_table=None):
+    """Within each known borough, the n postal codes with the most clean complaints."""
     return reports.top_zips_per_borough(_clean(spark, tables_dir, clean_table), n)
 
 
 def response_time_histogram(spark, tables_dir, bucket_days=30, clean_table=None):
+    """Per borough and bucket of days to inspection, the clean complaints in it."""
     return reports.response_time_histogram(_clean(spark, tables_dir, clean_table), bucket_days)
 
 
 def monthly_response_trend(spark, tables_dir, clean_table=None):
+    """Per entry month from January 2016: complaints, mean and median days to inspection."""
     return reports.monthly_response_trend(_clean(spark, tables_dir, clean_table))
 
 
 def special_district_summary(spark, tables_dir, clean_table=None):
+    """Per special district: clean complaints and mean days to inspection."""
     return reports.special_district_summary(_clean(spark, tables_dir, clean_table))
 
 
+def inspection_outcome_by_category(spark, tables_dir, clean_table=None):
+    """Per (category code, label, action): clean complaints and their share of the category."""
+    return reports.inspection_outcome_by_category(_clean(spark, tables_dir, clean_table))
+
+
+def disposition_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per disposition code: typed complaints, mean and median days from inspection to disposition."""
+    return reports.disposition_lag(ComplaintTables(spark, tables_dir).transformed)
+
+
 def category_response_stats(spark, tables_dir, clean_table=None):
+    """Per (category code, label): complaints, mean and median days to inspection."""
     return reports.category_response_stats(_clean(spark, tables_dir, clean_table))
 
 
 def community_board_summary(spark, tables_dir, clean_table=None):
+    """Per community board: clean complaints and mean days to inspection."""
     return reports.community_board_summary(_clean(spark, tables_dir, clean_table))
 
 
 def unit_workload(spark, tables_dir, clean_table=None):
+    """Per handling unit: clean complaints, mean and median days to inspection."""
     return reports.unit_workload(_clean(spark, tables_dir, clean_table))
 
 
 def borough_scorecard(spark, tables_dir, clean_table=None):
+    """Per known borough: summary figures and response-time percentiles in one row."""
     return reports.borough_scorecard(_clean(spark, tables_dir, clean_table))
 
 
 def approx_response_percentiles(spark, tables_dir, clean_table=None):
+    """Per borough: approximate response-time quartiles and 90th percentile."""
     return reports.approx_response_percentiles(_clean(spark, tables_dir, clean_table))
 
 
 def approx_distinct_buildings_by_zip(spark, tables_dir, clean_table=None):
+    """Per (borough, postal code): estimated number of distinct buildings."""
     return reports.approx_distinct_buildings_by_zip(_clean(spark, tables_dir, clean_table))
 
 
 def approx_distinct_complaints_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry year: typed rows and estimated distinct complaint numbers."""
     return reports.approx_distinct_complaints_by_year(ComplaintTables(spark, tables_dir).transformed)
 
 
@@ -443,18 +506,22 @@ def complaints_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 
 def backlog_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed run date: complaints known so far and those awaiting inspection."""
     return versions.backlog_by_run_date(ComplaintTables(spark, tables_dir).raw)
 
 
 def feed_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed run date: rows, complaints touched and complaints first seen."""
     return versions.feed_run_summary(ComplaintTables(spark, tables_dir).raw)
 
 
 def duplicate_complaint_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint numbers seen in several rows: rows, versions, first and last run."""
     return versions.duplicate_complaint_versions(ComplaintTables(spark, tables_dir).raw)
 
 
 def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per borough: complaints awaiting inspection now and the oldest entry date."""
     return versions.pending_backlog(ComplaintTables(spark, tables_dir).current)
 
 
@@ -468,12 +535,19 @@ def quarantine_incomplete_complaints(spark: SparkSession, tables_dir: str, store
     return io.read_table(spark, f"{store}/incomplete")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined raw rows per combination of missing required fields."""
+    return quality.quarantine_summary(ComplaintTables(spark, tables_dir).raw)
+
+
 def outlier_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed complaints removed by the clean step, with the reason."""
     t = ComplaintTables(spark, tables_dir)
     return quality.outlier_complaints(t.transformed, stats=t.stats)
 
 
 def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw complaints per code missing from its lookup."""
     t = ComplaintTables(spark, tables_dir)
     return quality.unknown_code_report(t.raw, t.categories, t.dispositions)
 

@@ -76,3 +76,9 @@ def unknown_code_report(raw: DataFrame, categories: CodeTable, dispositions: Cod
     return unknown("category", "complaint_category", categories).unionByName(
         unknown("disposition", "disposition_code", dispositions)
     )
+
+
+def quarantine_summary(raw: DataFrame, columns: Iterable[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Quarantined raw rows per combination of missing required fields, largest first."""
+    counts = quarantine_incomplete_complaints(raw, columns).groupBy("missing").agg(F.count(F.lit(1)).alias("total"))
+    return counts.orderBy(F.col("total").desc(), F.col("missing").asc())

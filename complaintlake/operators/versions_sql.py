@@ -92,3 +92,17 @@ SELECT borough, zip, count(DISTINCT bin) AS buildings FROM clean GROUP BY boroug
 APPROX_DISTINCT_COMPLAINTS_BY_YEAR_SQL = STAGES + """
 SELECT CAST(year(report_date) AS BIGINT) AS year, count(*) AS total, count(DISTINCT id) AS complaints
 FROM transformed GROUP BY 1 ORDER BY 1"""
+
+QUARANTINE_SUMMARY_SQL = STAGES + """
+SELECT missing, count(*) AS total
+FROM (SELECT concat_ws(',', CASE WHEN complaint_number IS NULL THEN 'complaint_number' END,
+                            CASE WHEN date_entered IS NULL THEN 'date_entered' END,
+                            CASE WHEN house_number IS NULL THEN 'house_number' END,
+                            CASE WHEN house_street IS NULL THEN 'house_street' END,
+                            CASE WHEN unit IS NULL THEN 'unit' END,
+                            CASE WHEN zip_code IS NULL THEN 'zip_code' END,
+                            CASE WHEN inspection_date IS NULL THEN 'inspection_date' END) AS missing
+      FROM raw
+      WHERE complaint_number IS NULL OR date_entered IS NULL OR house_number IS NULL OR house_street IS NULL
+         OR unit IS NULL OR zip_code IS NULL OR inspection_date IS NULL)
+GROUP BY missing ORDER BY total DESC, missing"""

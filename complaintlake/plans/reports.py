@@ -381,6 +381,35 @@ def special_district_summary(clean: DataFrame) -> DataFrame:
     return _days_profile(clean, ["special_district"], "avg_days", False).orderBy("special_district")
 
 
+def inspection_outcome_by_category(clean: DataFrame) -> DataFrame:
+    """Per (category code, label, action): complaints and their share of the category.
+
+    The share divides by a window sum per category over the already grouped
+    rows (at most three actions per category), written like '33.33%'.
+    """
+    counts = clean.groupBy("comp_category", "description", "action").agg(_count())
+    whole = F.sum("total").over(Window.partitionBy("comp_category", "description"))
+    return counts.select(
+        "comp_category", "description", "action", "total", percent_label(F.col("total"), whole).alias("share")
+    )
+
+
+def disposition_lag(transformed: DataFrame) -> DataFrame:
+    """Per disposition code and label: complaints with both dates, mean and median days
+    from inspection to disposition."""
+    lag = F.datediff("disp_date", "insp_date").cast("long")
+    rows = transformed.where(F.col("disp_date").isNotNull() & F.col("insp_date").isNotNull())
+    return (
+        rows.select("disp_code", "disp_description", lag.alias("lag_days"))
+        .groupBy("disp_code", "disp_description")
+        .agg(
+            _count(),
+            F.avg("lag_days").alias("mean_days"),
+            exact_percentile("lag_days", 0.5).alias("median_days"),
+        )
+    )
+
+
 # Reports recomputed together by the dashboard refresh, by table name.
 DASHBOARD_REPORTS = {
     "borough_summary": borough_summary,

@@ -139,3 +139,16 @@ WHERE month > DATE '2015-12-31' GROUP BY month ORDER BY month"""
 SPECIAL_DISTRICT_SUMMARY_SQL = STAGES + """
 SELECT special_district, count(*) AS total, avg(days_to_insp) AS avg_days
 FROM clean GROUP BY special_district ORDER BY special_district"""
+
+INSPECTION_OUTCOME_BY_CATEGORY_SQL = STAGES + f"""
+SELECT comp_category, description, action, total, {_hundredths_text(_H)} || '%' AS share
+FROM (SELECT comp_category, description, action, count(*) AS total,
+             CAST(sum(count(*)) OVER (PARTITION BY comp_category, description) AS HUGEINT) AS whole
+      FROM clean GROUP BY comp_category, description, action)"""
+
+DISPOSITION_LAG_SQL = STAGES + """
+SELECT disp_code, disp_description, count(*) AS total, avg(lag_days) AS mean_days,
+       round(quantile_cont(lag_days, 0.5), 6) AS median_days
+FROM (SELECT disp_code, disp_description, date_diff('day', insp_date, disp_date) AS lag_days
+      FROM transformed WHERE disp_date IS NOT NULL AND insp_date IS NOT NULL)
+GROUP BY disp_code, disp_description"""
