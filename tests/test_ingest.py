@@ -80,3 +80,31 @@ def test_quarantined_lines_are_kept_with_reason(spark, scratch):
     reasons = sorted(r["reason"] for r in ingest.quarantined_lines(spark, scratch).collect())
     assert reasons == ["field_count", "unclosed_quote"]
     assert ingest.landed_feed_rows(spark, scratch).count() == 1
+
+
+def test_merge_job_matches_brute_force(spark, small_tables):
+    from complaintlake import jobs
+    from complaintlake.jobs import ComplaintTables
+    from complaintlake.sources.feed_pages import ingest_feed_pages
+
+    t = ComplaintTables(spark, small_tables)
+    fetched = {r["page_id"]: r["fetched_at"] for r in t.pages.select("page_id", "fetched_at").collect()}
+    candidates = {}
+
+    def offer(row, rank):
+        key = row["complaint_number"]
+        if key is None:
+            return
+        stamp = row["dobrundate"]
+        order = (stamp is not None, stamp or "", rank)
+        if key not in candidates or order > candidates[key][0]:
+            candidates[key] = (order, tuple(row[c] for c in RAW_COLUMNS))
+
+    for row in t.current.collect():
+        offer(row, (0, dt.datetime.min, -1))
+    for row in ingest_feed_pages(t.pages)[0].collect():
+        offer(row, (1, fetched[row["page_id"]], row["page_id"]))
+    expected = [v for _, v in candidates.values()]
+    got = spark_rows(jobs.merge_feed_into_current(spark, small_tables))
+    ok, diff = same_rows(got, expected)
+    assert ok, diff
