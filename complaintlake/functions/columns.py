@@ -62,10 +62,9 @@ def parse_us_date(c, strict: bool = True) -> Column:
     parsed = F.try_to_date(c, US_DATE_PATTERN)
     if not strict:
         return parsed
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unreadable month/day/year date: "), c)),
-    ).otherwise(parsed)
+    # parse once: only a failed parse of a present text reaches the error branch
+    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit("unreadable month/day/year date: "), c)))
+    return F.coalesce(parsed, failure.cast("date"))
 
 
 def is_valid_us_date(c) -> Column:
@@ -80,10 +79,8 @@ def parse_run_date(c, strict: bool = True) -> Column:
     parsed = F.try_to_date(head, RUN_DATE_PATTERN)
     if not strict:
         return parsed
-    return F.when(
-        head.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unreadable publication stamp: "), _col(c))),
-    ).otherwise(parsed)
+    failure = F.when(head.isNotNull(), F.raise_error(F.concat(F.lit("unreadable publication stamp: "), _col(c))))
+    return F.coalesce(parsed, failure.cast("date"))
 
 
 def is_valid_run_stamp(c) -> Column:

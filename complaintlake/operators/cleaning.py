@@ -104,9 +104,20 @@ def transform_complaints(
     ).select(*TRANSFORMED_COLUMNS)
 
 
+def in_closed_range(c, low: int, high: int):
+    """``low <= c <= high`` for a whole-number column, referencing ``c`` only once.
+
+    When ``c`` is derived (days between two parsed dates) and the filter is
+    pushed below the projection, a single reference means the derivation runs
+    once per row instead of once per bound.  NULL gives NULL, so the row drops.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.abs(c * 2 - F.lit(low + high)) <= F.lit(high - low)
+
+
 def filter_response_range(df: DataFrame, low: int = 0, high: int = 365, column: str = "days_to_insp") -> DataFrame:
     """Keep rows whose value lies in the closed range; NULL is dropped."""
-    return df.where(F.col(column).between(low, high))
+    return df.where(in_closed_range(column, low, high))
 
 
 @dataclass(frozen=True)
@@ -175,7 +186,7 @@ class ZScore:
         bounds = self.kept_range()
         if bounds is None:
             return F.lit(False)
-        return F.col(column).between(bounds[0], bounds[1])
+        return in_closed_range(column, bounds[0], bounds[1])
 
 
 def response_stats(df: DataFrame, column: str = "days_to_insp", threshold: float = 2.0) -> ZScore:
@@ -237,7 +248,8 @@ def clean_complaints(
         kept = transformed.where(F.lit(False))
     else:
         # the kept days form one integer range; intersect it with [low, high]
-        kept = transformed.where(F.col("days_to_insp").between(max(low, bounds[0]), min(high, bounds[1])))
+        lo, hi = max(low, bounds[0]), min(high, bounds[1])
+        kept = transformed.where(in_closed_range("days_to_insp", lo, hi) if lo <= hi else F.lit(False))
     clean = (
         kept.withColumn("zscore", stats.zscore())
         .withColumn("address", street_address("house_number", "house_street"))

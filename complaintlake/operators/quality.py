@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from complaintlake.operators.cleaning import ZScore, response_stats
+from complaintlake.operators.cleaning import ZScore, in_closed_range, response_stats
 from complaintlake.schemas import RAW_COLUMNS, REQUIRED_COLUMNS
 from complaintlake.sources.tables import CodeTable
 
@@ -44,7 +44,7 @@ def outlier_complaints(
     'outlier' (absolute z-score at or above the threshold).
     """
     days = F.col("days_to_insp")
-    in_range = days.between(low, high)
+    in_range = in_closed_range(days, low, high)
     if stats is None:
         stats = response_stats(transformed.where(in_range), threshold=threshold)
     reason = (
