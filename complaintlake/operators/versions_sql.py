@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for complaint versions, feed history and data quality.
+"""Complaint versions, feed history and data quality stated in plain SQL (DuckDB dialect), for the tests.
 
 Built on the shared stage chain of :mod:`complaintlake.plans.stages_sql`.
 """

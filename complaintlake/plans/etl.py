@@ -115,14 +115,13 @@ def refresh_dashboard_reports(spark: SparkSession, clean_path: str, store: str,
     """Recompute every fixed dashboard report from the stored clean table.
 
     Each report is written as its own Parquet table under ``store``.  Returns one
-    row per report: its name, row count and table path.
+    row per report: its name, row count and the folder of the version written.
     """
     report_args = report_args or {}
     clean = read_table(spark, clean_path)
     rows = []
     for name, build in reports.DASHBOARD_REPORTS.items():
-        path = f"{store}/{name}"
         out, obs = _counted(build(clean, **report_args.get(name, {})), name)
-        replace_table(out.coalesce(1), path)
-        rows.append((name, obs.get["rows"], path))
+        written = replace_table(out.coalesce(1), f"{store}/{name}")
+        rows.append((name, obs.get["rows"], written))
     return spark.createDataFrame(rows, "report string, n_rows bigint, path string")

@@ -11,7 +11,7 @@ already ingested URL supersedes the earlier attempt's rows.
 
 The current-state table is versioned: a merge writes a complete new version
 folder and readers take the highest version that finished writing, so a merge
-stopped half way leaves the previous version in place.
+stopped half way leaves the previous version in place and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from complaintlake.operators.versions import merge_versions
 from complaintlake.schemas import RAW_COLUMNS
-from complaintlake.storage import ensure_checkpoint_dir
+from complaintlake.storage import ensure_checkpoint_dir, latest_version_path, next_version_path
 from complaintlake.sources.feed_pages import (
     failed_attempts,
     latest_successful_attempts,
@@ -65,11 +65,10 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
         return {"run_id": None, "pages": 0}
     # every page is parsed once; accepted and quarantined lines land in one table
     marked = classify_feed_records(page_records(fresh))
-    marked.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")).write.mode(
-        "overwrite"
-    ).partitionBy("outcome").parquet(f"{store}/records/run_id={run_id}")
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
+    marked.withColumn("outcome", outcome).write.mode("errorifexists").parquet(f"{store}/records/run_id={run_id}")
     attempts = failed_attempts(pages).join(fresh.select("request_url"), "request_url", "left_semi")
-    attempts.write.mode("overwrite").parquet(f"{store}/failed_attempts/run_id={run_id}")
+    attempts.write.mode("errorifexists").parquet(f"{store}/failed_attempts/run_id={run_id}")
     fresh.select("request_url", "page_id", "fetched_at", F.lit(run_id).alias("run_id")).write.mode("append").parquet(
         f"{store}/ledger"
     )
@@ -109,23 +108,6 @@ def committed_pages(spark: SparkSession, store: str) -> DataFrame:
     return _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA)
 
 
-def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    """Folder of the highest complete version of a versioned table, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            version = int(name[2:])
-            best = version if best is None or version > best else best
-    return None if best is None else f"{table}/v={best:012d}"
-
-
 def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str, base: DataFrame | None = None) -> str:
     """Upsert feed rows into the versioned current-state table at ``table``.
 
@@ -136,10 +118,8 @@ def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str, bas
     latest = latest_version_path(spark, table)
     if latest is not None:
         current = spark.read.parquet(latest)
-        version = int(latest.rsplit("=", 1)[1]) + 1
     else:
         current = base if base is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
-        version = 1
-    target = f"{table}/v={version:012d}"
-    merge_versions(current, incoming).write.mode("overwrite").parquet(target)
+    target = next_version_path(spark, table)
+    merge_versions(current, incoming).write.mode("errorifexists").parquet(target)
     return target

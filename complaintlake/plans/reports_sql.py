@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard reports.
+"""The dashboard reports stated in plain SQL (DuckDB dialect), for the tests.
 
 Every constant is a full query built on the shared stage chain of
 :mod:`complaintlake.plans.stages_sql`.  Rounded figures are computed in

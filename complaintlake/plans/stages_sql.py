@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stages of the batch job.
+"""The stages of the batch job stated in plain SQL (DuckDB dialect), for the tests.
 
 Each constant is a complete query over tables registered under their own
 names (``complaints_raw``, ``category_codes``, ``disposition_codes``).  They

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from complaintlake.functions.columns import blank_to_null
 from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from complaintlake.storage import latest_version_path, next_version_path
 
 # A lookup is broadcast to every task only when it is known to be at most this
 # many rows; larger lookups are joined with a regular shuffle join.
@@ -139,29 +140,46 @@ def load_disposition_codes(spark: SparkSession, path: str, fmt: str = "parquet")
     return load_code_table(spark, path, "code", "description", fmt)
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> None:
+def write_csv_snapshot(df: DataFrame, path: str) -> str:
     """Replace the headered CSV snapshot at ``path`` with the rows of ``df``.
 
     Values keep outer spaces, quotes, commas and line breaks; NULL is written as
-    an unquoted empty field.
+    an unquoted empty field.  The snapshot is written as a new version; readers
+    see only the latest finished one.  Returns the version folder.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    target = next_version_path(df.sparkSession, path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a snapshot written by :func:`write_csv_snapshot`."""
+    """Read back the latest snapshot written by :func:`write_csv_snapshot`."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
+        .csv(_latest(spark, path))
     )
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Full refresh: the Parquet table at ``path`` ends up holding exactly ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Full refresh: the table at ``path`` ends up holding exactly ``df``.
+
+    The rows are written as a new version folder; :func:`read_table` returns only
+    the latest finished version, so nothing from earlier writes is visible and
+    nothing is deleted.  Returns the version folder.
+    """
+    target = next_version_path(df.sparkSession, path)
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stage table written by :func:`replace_table`."""
-    return spark.read.parquet(path)
+    """Read the latest version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(_latest(spark, path))
+
+
+def _latest(spark: SparkSession, path: str) -> str:
+    latest = latest_version_path(spark, path)
+    if latest is None:
+        raise FileNotFoundError(f"no finished version of the table at {path}")
+    return latest

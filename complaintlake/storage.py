@@ -39,3 +39,61 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_store(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/complaintlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Tables that jobs replace are kept as versions: every write goes to a new folder
+# ``v=<n>-<id>`` and readers use the highest version whose write finished (it holds
+# Spark's ``_SUCCESS`` marker).  Replacing a table therefore never deletes files, and
+# a write stopped half way leaves the previous version in place.
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
+
+
+def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, bool]]:
+    """(name, finished) of the sub-folders of ``path`` whose name starts with ``prefix``."""
+    fs, folder, jvm = _fs(spark, path)
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append((name, bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))))
+    return out
+
+
+def _version_number(name: str) -> int:
+    return int(name[2:].split("-", 1)[0])
+
+
+def next_version_path(spark: SparkSession, table: str) -> str:
+    """A new, unused folder for the next version of ``table``."""
+    numbers = [_version_number(name) for name, _ in _children(spark, table, "v=")]
+    return f"{table}/v={max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version_path(spark: SparkSession, table: str) -> str | None:
+    """Folder of the highest finished version of ``table``, or None."""
+    finished = [name for name, done in _children(spark, table, "v=") if done]
+    if not finished:
+        return None
+    return f"{table}/{max(finished, key=lambda n: (_version_number(n), n))}"
+
+
+def new_attempt_path(folder: str, tag: str) -> str:
+    """A new, unused folder for one attempt at writing the part ``tag`` of a table."""
+    return f"{folder}/{tag}-{uuid.uuid4().hex[:8]}"
+
+
+def finished_attempt_paths(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """One finished attempt folder per part (``<tag>-<id>``) below ``folder``."""
+    chosen: dict[str, str] = {}
+    for name, done in sorted(_children(spark, folder, prefix)):
+        tag = name.rsplit("-", 1)[0]
+        if done and tag not in chosen:
+            chosen[tag] = f"{folder}/{name}"
+    return [chosen[t] for t in sorted(chosen)]

@@ -2,18 +2,19 @@
 
 Every query keeps its progress in a checkpoint folder, so a stopped query
 restarted with the same folders resumes where it left off, without losing or
-repeating input.  Outputs are written so that replaying a micro-batch after a
-failure overwrites exactly what that batch wrote before:
+repeating input.  Each micro-batch writes into new folders named after its batch
+id; readers take one finished attempt per batch, so a batch replayed after a
+failure is counted once and nothing is deleted:
 
 - typed rows go to a Parquet file sink, whose commit log makes appends
   exactly-once;
 - the latest version per complaint is a streaming aggregate (state kept per
   complaint, so a late, older version never wins); each batch writes the keys
-  it touched into a folder named after the batch id;
+  it touched;
 - monthly counts are a complete-mode aggregate (one row per month, a bounded
-  table) written as a new version per batch;
-- feed pages are parsed per batch into folders named after the batch id; the
-  latest successful attempt of each URL is resolved when the table is read.
+  table) written as a new table version per batch;
+- feed pages are parsed per batch; the latest successful attempt of each URL
+  is resolved when the table is read.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from complaintlake.functions.columns import report_month
 from complaintlake.operators.cleaning import transform_complaints
 from complaintlake.operators.enrich import enrich_complaints
-from complaintlake.plans.ingest import latest_version_path
+from complaintlake.storage import finished_attempt_paths, latest_version_path, new_attempt_path, next_version_path
 from complaintlake.schemas import RAW_COLUMNS
 from complaintlake.sources.feed_pages import classify_feed_records, failed_attempts, page_records
 from complaintlake.sources.tables import CodeTable
@@ -65,7 +66,8 @@ def start_current_stream(raw_stream: DataFrame, table: str, checkpoint: str, ava
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id:012d}")
+        target = new_attempt_path(table, f"batch_id={batch_id:012d}")
+        batch.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(target)
 
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
@@ -73,7 +75,10 @@ def start_current_stream(raw_stream: DataFrame, table: str, checkpoint: str, ava
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
     """Current state from the per-batch updates: the greatest version per complaint."""
-    updates = spark.read.parquet(table)
+    paths = finished_attempt_paths(spark, table, "batch_id=")
+    if not paths:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    updates = spark.read.parquet(*paths)
     best = updates.groupBy("complaint_number").agg(F.max(F.struct("dobrundate", *_VALUES)).alias("__v"))
     return best.select("complaint_number", *[F.col(f"__v.{c}").alias(c) for c in ["dobrundate", *_VALUES]]).select(
         *RAW_COLUMNS
@@ -93,7 +98,7 @@ def start_monthly_counts_stream(
     counts = typed.groupBy(report_month("report_date").alias("month")).agg(F.count(F.lit(1)).alias("total"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+        batch.coalesce(1).write.mode("errorifexists").parquet(next_version_path(batch.sparkSession, table))
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
@@ -120,13 +125,13 @@ def start_pages_stream(pages_stream: DataFrame, store: str, checkpoint: str, ava
         ok = batch.where((F.col("http_status") == 200) & F.col("body").isNotNull())
         chosen = ok.groupBy("request_url").agg(F.max(F.struct("fetched_at", "page_id", "body")).alias("__a"))
         chosen = chosen.select("__a.page_id", "request_url", "__a.fetched_at", "__a.body").persist()
-        chosen.select("request_url", "page_id", "fetched_at").write.mode("overwrite").parquet(f"{store}/attempts/{tag}")
+        chosen.select("request_url", "page_id", "fetched_at").write.mode("errorifexists").parquet(
+            new_attempt_path(f"{store}/attempts", tag)
+        )
         marked = classify_feed_records(page_records(chosen))
         outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
-        marked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-            f"{store}/records/{tag}"
-        )
-        failed_attempts(batch).write.mode("overwrite").parquet(f"{store}/failed_attempts/{tag}")
+        marked.withColumn("outcome", outcome).write.mode("errorifexists").parquet(new_attempt_path(f"{store}/records", tag))
+        failed_attempts(batch).write.mode("errorifexists").parquet(new_attempt_path(f"{store}/failed_attempts", tag))
         chosen.unpersist()
         batch.unpersist()
 
@@ -134,23 +139,30 @@ def start_pages_stream(pages_stream: DataFrame, store: str, checkpoint: str, ava
     return _start(writer, available_now)
 
 
-def _winning_pages(spark: SparkSession, store: str) -> DataFrame:
-    attempts = spark.read.parquet(f"{store}/attempts")
-    best = attempts.groupBy("request_url").agg(F.max(F.struct("fetched_at", "page_id")).alias("__b"))
-    return best.select(F.col("__b.page_id").alias("page_id"))
+def _batches(spark: SparkSession, folder: str):
+    paths = finished_attempt_paths(spark, folder, "batch_id=")
+    return spark.read.parquet(*paths) if paths else None
 
 
-def _winning_records(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(f"{store}/records").join(_winning_pages(spark, store), "page_id", "left_semi")
+def _winning_records(spark: SparkSession, store: str) -> DataFrame | None:
+    attempts, records = _batches(spark, f"{store}/attempts"), _batches(spark, f"{store}/records")
+    if attempts is None or records is None:
+        return None
+    best = attempts.groupBy("request_url").agg(F.max(F.struct("fetched_at", "page_id")).alias("__b"))
+    return records.join(best.select(F.col("__b.page_id").alias("page_id")), "page_id", "left_semi")
 
 
 def read_ingested_pages(spark: SparkSession, store: str) -> DataFrame:
     """Accepted rows of each URL's latest successful attempt: 15 raw columns and page_id."""
-    rows = _winning_records(spark, store).where(F.col("outcome") == "accepted")
-    return rows.select(*RAW_COLUMNS, "page_id")
+    rows = _winning_records(spark, store)
+    if rows is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", page_id bigint")
+    return rows.where(F.col("outcome") == "accepted").select(*RAW_COLUMNS, "page_id")
 
 
 def read_page_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Rejected lines of each URL's latest successful attempt, with page_id and reason."""
-    rows = _winning_records(spark, store).where(F.col("outcome") == "quarantine")
-    return rows.select("page_id", "request_url", "line", "reason", "text")
+    rows = _winning_records(spark, store)
+    if rows is None:
+        return spark.createDataFrame([], "page_id bigint, request_url string, line int, reason string, text string")
+    return rows.where(F.col("outcome") == "quarantine").select("page_id", "request_url", "line", "reason", "text")

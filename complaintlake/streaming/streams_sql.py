@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final result of each stream.
+"""The final result of each stream stated in plain SQL (DuckDB dialect), for the tests.
 
 After the whole feed has arrived, each stream's table equals a batch query.
 """

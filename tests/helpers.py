@@ -1,4 +1,4 @@
-"""Shared helpers: DuckDB evaluation of reference SQL and result comparison."""
+"""Shared helpers: running SQL statements of the jobs in DuckDB and comparing results."""
 
 from __future__ import annotations
 

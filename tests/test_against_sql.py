@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every job stated in plain SQL gives the same rows as DuckDB running that SQL on the same tables."""
 
 import pytest
 
@@ -24,7 +24,7 @@ CASES = _cases()
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, small_tables, name, sql):
+def test_job_matches_its_sql(spark, small_tables, name, sql):
     df = getattr(jobs, name)(spark, small_tables)
     cols, expected = duckdb_rows(sql, small_tables)
     got = spark_rows(df)

@@ -19,8 +19,8 @@ def run(spark, small_tables, store, raw=None):
 
 def test_stage_tables_and_counts(spark, small_tables, scratch):
     result = run(spark, small_tables, scratch)
-    assert spark.read.parquet(result.transformed_path).schema == TRANSFORMED_SCHEMA
-    assert spark.read.parquet(result.clean_path).schema == CLEAN_SCHEMA
+    assert io.read_table(spark, result.transformed_path).schema == TRANSFORMED_SCHEMA
+    assert io.read_table(spark, result.clean_path).schema == CLEAN_SCHEMA
     _, expected = duckdb_rows(STAGE_SHAPES_SQL, small_tables)
     ok, diff = same_rows(spark_rows(etl.stage_shapes(spark, result)), expected)
     assert ok, diff
@@ -29,15 +29,15 @@ def test_stage_tables_and_counts(spark, small_tables, scratch):
 
 def test_rerun_replaces_tables_with_same_rows(spark, small_tables, scratch):
     first = run(spark, small_tables, scratch)
-    before = spark_rows(spark.read.parquet(first.clean_path))
+    before = spark_rows(io.read_table(spark, first.clean_path))
     second = run(spark, small_tables, scratch)
-    after = spark_rows(spark.read.parquet(second.clean_path))
+    after = spark_rows(io.read_table(spark, second.clean_path))
     assert same_rows(before, after)[0] and len(after) == first.counts["clean"]
 
 
 def test_unreadable_date_fails_before_clean_table_changes(spark, small_tables, scratch):
     result = run(spark, small_tables, scratch)
-    kept = spark.read.parquet(result.clean_path).count()
+    kept = io.read_table(spark, result.clean_path).count()
     t = ComplaintTables(spark, small_tables)
     # one complete row with an impossible entry date, made up for this test
     bad = t.raw.limit(1).withColumn("date_entered", F.lit("02/30/2020")).withColumn("complaint_number", F.lit("3999999999"))
@@ -45,7 +45,7 @@ def test_unreadable_date_fails_before_clean_table_changes(spark, small_tables, s
     bad = bad.withColumn("house_street", F.lit("A ST")).withColumn("unit", F.lit("U")).withColumn("zip_code", F.lit("11201"))
     with pytest.raises(Exception, match="unreadable"):
         run(spark, small_tables, scratch, raw=t.raw.unionByName(bad))
-    assert spark.read.parquet(result.clean_path).count() == kept
+    assert io.read_table(spark, result.clean_path).count() == kept
 
 
 def test_replace_table_keeps_only_the_last_write(spark, scratch):
@@ -69,8 +69,8 @@ def test_csv_snapshot_round_trip_is_lossless(spark, scratch):
 def test_raw_csv_reader_declares_text_schema(spark, scratch):
     rows = [("0012345678", "CLOSED", None) + (None,) * 12]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
-    io.write_csv_snapshot(df, f"{scratch}/raw")
-    back = io.read_raw_csv(spark, f"{scratch}/raw")
+    written = io.write_csv_snapshot(df, f"{scratch}/raw")
+    back = io.read_raw_csv(spark, written)
     assert back.schema == RAW_SCHEMA
     assert back.first()["complaint_number"] == "0012345678"
 

@@ -13,7 +13,7 @@ from complaintlake.sources.csv_records import split_csv_records
 HEADER = ",".join(RAW_COLUMNS)
 
 
-def reference_split(body):
+def plain_split(body):
     """Character-by-character CSV reader used to check the splitter."""
     records, fields, field, quoted, in_quotes, i = [], [], [], False, False, 0
     while i < len(body):
@@ -51,8 +51,8 @@ def reference_split(body):
     return records, False
 
 
-def reference_rows(body):
-    records, cut = reference_split(body)
+def plain_rows(body):
+    records, cut = plain_split(body)
     records = [r for r in records if r != [""]]
     if not records:
         return []
@@ -74,9 +74,9 @@ def reference_rows(body):
         HEADER + "\n\n" + ",".join(['"say ""hi"""'] * 15) + "\n" + ",".join(["short"] * 3) + "\n",
     ],
 )
-def test_splitter_matches_reference_reader(body):
+def test_splitter_matches_plain_reader(body):
     header, records = split_csv_records(body)
-    ref_records, cut = reference_split(body)
+    ref_records, cut = plain_split(body)
     ref_records = [r for r in ref_records if r != [""]]
     assert header == [v or None for v in ref_records[0]]
     good = [r["fields"] for r in records if r["problem"] is None]
@@ -136,7 +136,7 @@ def test_bad_dates_are_quarantined(spark):
     assert [(r["page_id"], r["reason"]) for r in quarantine.collect()] == [(7, "bad_date_entered")]
 
 
-def test_read_feed_pages_matches_reference_reader(spark, medium_tables):
+def test_read_feed_pages_matches_plain_reader(spark, medium_tables):
     path = f"{medium_tables}/feed_pages.parquet"
     pages = duckdb.sql(f"SELECT * FROM read_parquet('{path}')").fetchall()
     best = {}
@@ -147,7 +147,7 @@ def test_read_feed_pages_matches_reference_reader(spark, medium_tables):
                 best[url] = (key, page_id, body)
     expected = Counter()
     for _, page_id, body in best.values():
-        for row in reference_rows(body):
+        for row in plain_rows(body):
             expected[row + (page_id,)] += 1
     got = Counter(tuple(r) for r in feed_pages.read_feed_pages(spark.read.parquet(path)).collect())
     assert got == expected
@@ -167,7 +167,7 @@ def test_http_source_reads_file_pages_and_fails_on_a_missing_one(spark, medium_t
             f.write(body)
         urls.append("file://" + file)
     rows = feed_pages.read_http_csv(spark, urls).collect()
-    expected = sum(len(reference_rows(b)) for (b,) in bodies)
+    expected = sum(len(plain_rows(b)) for (b,) in bodies)
     assert len(rows) == expected and expected > 0
     assert {r["page_id"] for r in rows} <= {0, 1}
     with pytest.raises(Exception):

@@ -47,11 +47,12 @@ def test_uncommitted_run_leaves_nothing_visible(spark, scratch):
     pages = pages_frame(spark, [(1, "u1", t, 200, page({"complaint_number": "1"}))])
     # rows written by a run that stopped before committing its ledger entries
     stray = spark.createDataFrame(
-        [tuple(["x"] * 15) + (1, "u1", t, 1, None, "x")],
+        [tuple(["x"] * 15) + (1, "u1", t, 1, None, "x", "accepted")],
         ", ".join(f"{c} string" for c in RAW_COLUMNS)
-        + ", page_id long, request_url string, fetched_at timestamp_ntz, line int, reason string, text string",
+        + ", page_id long, request_url string, fetched_at timestamp_ntz, line int, reason string, text string,"
+        + " outcome string",
     )
-    stray.write.parquet(f"{scratch}/records/run_id=stopped/outcome=accepted")
+    stray.write.parquet(f"{scratch}/records/run_id=stopped")
     assert ingest.landed_feed_rows(spark, scratch).count() == 0
     ingest.ingest_feed_pages_run(spark, pages, scratch)
     assert [r["complaint_number"] for r in ingest.landed_feed_rows(spark, scratch).collect()] == ["1"]
