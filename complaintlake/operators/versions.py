@@ -3,7 +3,8 @@
 The feed republishes a complaint whenever its record changes, stamping each
 version with ``dobrundate`` (``yyyyMMddHHmmss`` text, so text order is time
 order).  The latest version of a complaint is a ``max`` over a struct whose first
-field is the stamp: Spark aggregates it partially in every task before the
+field is the stamp, followed by the other columns (so the pick is deterministic
+even if two different rows share a stamp, NULL ranking lowest): Spark aggregates it partially in every task before the
 shuffle, so a complaint (or a NULL-free hot key) with very many versions never
 gathers its rows in one place.
 
@@ -83,7 +84,7 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _runs(raw: DataFrame) -> DataFrame:
-    return raw.select("complaint_number", "dobrundate", "inspection_date", parse_run_date("dobrundate").alias("run_date"))
+    return raw.select("complaint_number", *_VALUE_COLUMNS, "dobrundate", parse_run_date("dobrundate").alias("run_date"))
 
 
 def duplicate_complaint_versions(raw: DataFrame) -> DataFrame:
@@ -136,8 +137,8 @@ def backlog_by_run_date(raw: DataFrame) -> DataFrame:
         _runs(raw)
         .where(F.col("complaint_number").isNotNull())
         .groupBy("complaint_number", "run_date")
-        .agg(F.max(F.struct("dobrundate", F.col("inspection_date").isNull().alias("open"))).alias("__v"))
-        .select("complaint_number", "run_date", F.col("__v.open").cast("int").alias("open"))
+        .agg(F.max(F.struct("dobrundate", *_VALUE_COLUMNS)).alias("__v"))
+        .select("complaint_number", "run_date", F.col("__v.inspection_date").isNull().cast("int").alias("open"))
     )
     by_complaint = Window.partitionBy("complaint_number").orderBy("run_date")
     previous = F.lag("open").over(by_complaint)
