@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from complaintlake.llm.bpe import encode_documents
 from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.sharding import shard_documents
@@ -45,3 +46,14 @@ def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices of every document."""
     return scan_licenses(_table(spark, tables, "documents"))
+
+
+def encode_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count of every document and digests of its token ids and of the text they decode to."""
+    encoded = encode_documents(_table(spark, tables, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
