@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -31,7 +32,8 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.longest = max(map(len, ranks))
+        # every end of a token with the token's id, or -1 where it is no token itself
+        self.endings = {t[i:]: -1 for t in ranks for i in range(1, len(t))} | ranks
         self._split: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, bytes] = {}  # ids as packed 32-bit integers
@@ -76,16 +78,16 @@ class PrefixEncoder:
         ``known`` holds those of the first prefixes: the whole earlier result after bytes were
         appended, or its part before an edit.
         """
-        last, ranks, pairs = list(known), self.ranks, self._pairs
+        last, endings, pairs = list(known), self.endings, self._pairs
         if len(pairs) > CACHED_PIECES:
             pairs.clear()
-        longest = self.longest
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                part = data[start:end]
-                if part not in ranks:
+            for start in range(end - 1, -1, -1):
+                token = endings.get(data[start:end])
+                if token is None:  # no token ends with these bytes
+                    break
+                if token < 0:
                     continue
-                token = ranks[part]
                 if start:
                     pair = (last[start - 1], token)
                     fits = pairs.get(pair)
@@ -95,7 +97,7 @@ class PrefixEncoder:
                         continue
                 last.append(token)
                 break
-            else:
+            if len(last) < end:
                 raise ValueError(f"the vocabulary cannot encode the byte {data[end - 1]}")
         return last
 
@@ -111,7 +113,7 @@ class PrefixEncoder:
         """The ids of one piece of text, as packed 32-bit integers."""
         data = piece.encode()
         whole = self.ranks.get(data)  # a piece that is a token stays whole
-        ids = np.array([whole] if whole is not None else self.encoding(self.last_tokens(data)), np.int32).tobytes()
+        ids = array("i", [whole] if whole is not None else self.encoding(self.last_tokens(data))).tobytes()
         if len(self._pieces) >= CACHED_PIECES:
             self._pieces.clear()
         if len(data) <= 64:
