@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from complaintlake.llm.bpe import encode_documents
 from complaintlake.llm.decontamination import contamination
+from complaintlake.llm.embeddings import near_duplicate_vectors
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.sharding import shard_documents
 
@@ -57,3 +58,8 @@ def encode_corpus(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and components of all embedding vectors with a cosine of 0.98 or more."""
+    return near_duplicate_vectors(_table(spark, tables, "embeddings"), 0.98)
