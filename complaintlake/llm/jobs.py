@@ -9,6 +9,7 @@ from complaintlake.llm.bpe import encode_documents
 from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.embeddings import near_duplicate_vectors
 from complaintlake.llm.licenses import scan_licenses
+from complaintlake.llm.minhash import near_duplicates
 from complaintlake.llm.sharding import shard_documents
 
 SHARDS = 24
@@ -63,3 +64,8 @@ def encode_corpus(spark: SparkSession, tables: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Links and components of all embedding vectors with a cosine of 0.98 or more."""
     return near_duplicate_vectors(_table(spark, tables, "embeddings"), 0.98)
+
+
+def link_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of all documents whose sets of four-word shingles overlap by 80 percent or more."""
+    return near_duplicates(_table(spark, tables, "documents"), shingle_words=4, percent=80)
