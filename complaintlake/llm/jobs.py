@@ -10,6 +10,7 @@ from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.embeddings import near_duplicate_vectors
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.minhash import near_duplicates
+from complaintlake.llm.repeats import without_repeats
 from complaintlake.llm.sharding import shard_documents
 
 SHARDS = 24
@@ -69,3 +70,9 @@ def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Components of all documents whose sets of four-word shingles overlap by 80 percent or more."""
     return near_duplicates(_table(spark, tables, "documents"), shingle_words=4, percent=80)
+
+
+def remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that repeat in the corpus."""
+    kept = without_repeats(_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
