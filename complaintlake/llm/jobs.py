@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.llm.bpe import encode_documents
@@ -10,6 +10,7 @@ from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.embeddings import near_duplicate_vectors
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.minhash import near_duplicates
+from complaintlake.llm.quality import NeighbourVote, fit_quality, score_quality
 from complaintlake.llm.repeats import without_repeats
 from complaintlake.llm.sharding import shard_documents
 
@@ -76,3 +77,18 @@ def remove_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that repeat in the corpus."""
     kept = without_repeats(_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, tables: str) -> NeighbourVote:
+    """The quality model of the labelled documents, without those held out to measure it."""
+    return fit_quality(_table(spark, tables, "documents"), _table(spark, tables, "labels").filter(~_held_out()))
+
+
+def score_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document."""
+    scored = score_quality(_table(spark, tables, "documents").select("doc_id", "text"), quality_model(spark, tables))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")

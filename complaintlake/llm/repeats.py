@@ -205,3 +205,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     kept = texts.join(spans, "id", "left").mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("id", id_column)
+
+
+def texts_without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` with repeats cut out of ``text``; every row and all other columns stay.
+
+    A character of which a repeat holds only some bytes is cut out as a whole. Null texts stay null.
+    """
+
+    @F.arrow_udf("string")
+    def readable(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
+
+    kept = without_repeats(docs, id_column).filter("n_removed > 0").select(id_column, readable(F.col("kept")).alias("_kept"))
+    text = F.coalesce("_kept", F.col("text"))
+    return docs.join(kept, id_column, "left").withColumn("text", text).select(*docs.columns)
