@@ -10,6 +10,7 @@ from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.embeddings import near_duplicate_vectors
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.minhash import near_duplicates
+from complaintlake.llm.pages import extract_articles, fit_labeller
 from complaintlake.llm.quality import NeighbourVote, fit_quality, score_quality
 from complaintlake.llm.repeats import without_repeats
 from complaintlake.llm.sharding import shard_documents
@@ -92,3 +93,10 @@ def score_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Quality score of every document."""
     scored = score_quality(_table(spark, tables, "documents").select("doc_id", "text"), quality_model(spark, tables))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page."""
+    pages = _table(spark, tables, "pages").select("page_id", "url", "html")
+    articles = extract_articles(pages, fit_labeller(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
