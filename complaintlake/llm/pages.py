@@ -225,7 +225,8 @@ def training_pages(pages: list[str], copies: int = 5) -> tuple[list[np.ndarray],
 def fit_labeller(pages: DataFrame, sample: int = SAMPLE) -> BlockLabeller:
     """Learn from at most ``sample`` pages of up to ``SAMPLE_LENGTH`` characters, picked by a hash of their id."""
     short = pages.filter(F.length("html") <= SAMPLE_LENGTH).select("page_id", "html")
-    texts = [r.html for r in short.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()]
+    picked = short.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample)  # ids only, so no task sends pages
+    texts = [r.html for r in short.join(F.broadcast(picked), "page_id", "left_semi").collect()]
     # one page of each role makes the model usable when no page names its containers
     known = "".join(f"<{n}><p>Some text.</p></{n}>" for n in ("nav", "article", "footer"))
     return BlockLabeller().fit(*training_pages([*texts, f"<html><body>{known}</body></html>"]))
