@@ -25,7 +25,7 @@ ACCEPTED = 0.7
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Counts of the UTF-8 text's hashed byte trigrams, and of words that repeat the one before."""
+    """Damped shares of the UTF-8 text's hashed byte trigrams, and of words that repeat the one before."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     counts = np.zeros(FEATURES)
     for start in range(0, len(data) - 2, 1 << 20):  # a very long text takes no more memory at once
@@ -34,23 +34,25 @@ def text_features(text: str | None) -> np.ndarray:
         counts[:TRIGRAMS] += np.bincount(mixed >> np.uint32(20), minlength=TRIGRAMS)
     words = (text or "").split()
     counts[TRIGRAMS] = REPEAT_WEIGHT * sum(map(eq, words, islice(words, 1, None)))
-    return counts
+    return np.sqrt(counts / max(counts.sum(), 1)).astype(np.float16)
 
 
-def _rows(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    rows = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+def _rows(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    rows = features.astype(np.float32)
+    rows *= weights
+    rows /= np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-12)[:, None]
+    return rows
 
 
 class NeighbourVote:
     """The latent vectors of labelled documents and how to place others among them."""
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray):
-        present = (counts > 0).sum(axis=0)
-        self.weights = np.log((len(counts) + 1) / (present + 1)) + 0.1
-        rows = _rows(counts, self.weights)
+    def __init__(self, features: np.ndarray, labels: np.ndarray):
+        present = np.count_nonzero(features, axis=0)
+        self.weights = (np.log((len(features) + 1) / (present + 1)) + 0.1).astype(np.float32)
+        rows = _rows(features, self.weights)
         size = min(DIRECTIONS, len(rows))
-        basis = rows.T @ np.random.default_rng(1).normal(size=(len(rows), size + 16))
+        basis = rows.T @ np.random.default_rng(1).normal(size=(len(rows), size + 16)).astype(np.float32)
         for _ in range(4):  # power iterations towards the leading singular vectors
             basis = rows.T @ (rows @ np.linalg.qr(basis)[0])
         basis = np.linalg.qr(basis)[0]
@@ -60,17 +62,17 @@ class NeighbourVote:
         self.vectors = self._latent(rows)
 
     def _latent(self, rows: np.ndarray) -> np.ndarray:
-        latent = rows.astype(np.float32) @ self.basis
+        latent = rows @ self.basis
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
 
-    def scores(self, counts: np.ndarray) -> np.ndarray:
+    def scores(self, features: np.ndarray) -> np.ndarray:
         """The share of label 1 among the nearest neighbours; that of all labels for an empty text."""
-        cosines = self._latent(_rows(counts, self.weights)) @ self.vectors.T
+        cosines = self._latent(_rows(features, self.weights)) @ self.vectors.T
         count = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
         votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0) ** 8 + 1e-9
         shares = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
-        return np.where(counts.any(axis=1), shares, self.labels.mean()).clip(0, 1).astype(float)
+        return np.where(features.any(axis=1), shares, self.labels.mean()).clip(0, 1).astype(float)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> NeighbourVote:
@@ -83,15 +85,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Nei
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(t.as_py()).astype(np.int32).tobytes() for t in batch["text"]]
-            yield pa.record_batch([pa.array(rows, pa.binary()), batch["quality"]], ["counts", "quality"])
+            rows = [text_features(t.as_py()).tobytes() for t in batch["text"]]
+            yield pa.record_batch([pa.array(rows, pa.binary()), batch["quality"]], ["features", "quality"])
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", F.col("quality").cast("int"))
-    rows = labelled.mapInArrow(count, "counts binary, quality int").toArrow()
+    rows = labelled.mapInArrow(count, "features binary, quality int").toArrow()
     if not len(rows):
         raise ValueError("none of the documents has a quality label")
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.int32).reshape(-1, FEATURES)
-    return NeighbourVote(counts.astype(float), rows["quality"].to_numpy())
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(-1, FEATURES)
+    return NeighbourVote(features, rows["quality"].to_numpy())
 
 
 def _scorer(model) -> Callable:
