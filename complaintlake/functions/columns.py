@@ -39,7 +39,7 @@ def blank_to_null(c) -> Column:
 def sentence_case(c) -> Column:
     """First character upper case, the rest lower case; NULL gives ''."""
     c = _col(c)
-    return F.concat_ws("", F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat_ws("", F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def zip5(c) -> Column:

@@ -25,7 +25,7 @@ from complaintlake.plans import etl, ingest, reports
 from complaintlake.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
 from complaintlake.sources import feed_pages as pages_io
 from complaintlake.sources import tables as io
-from complaintlake.storage import new_store
+from complaintlake.storage import latest_version_path, new_store
 
 
 class ComplaintTables:
@@ -293,6 +293,8 @@ def run_complaint_etl(spark: SparkSession, tables_dir: str, store: str | None =
 
 def read_clean_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The clean table the batch job stored, read back as report input."""
+    if store and latest_version_path(spark, f"{store}/clean"):
+        return io.read_table(spark, f"{store}/clean")
     return run_complaint_etl(spark, tables_dir, store)
 
 
@@ -488,6 +490,14 @@ def latest_complaints(spark: SparkSession, tables_dir: str, n: int = 10000) -> D
         raise ValueError("n must be a positive whole number")
     raw = ComplaintTables(spark, tables_dir).raw
     entered = C.parse_us_date("date_entered", strict=False)
+    # find the day on which the n latest rows are reached; only rows from that day on are sorted
+    days = raw.groupBy(entered.alias("day")).count().filter("day is not null").collect()
+    reached = 0
+    for day, rows in sorted(days, reverse=True):
+        reached += rows
+        if reached >= n:
+            raw = raw.filter(entered >= F.lit(day))
+            break
     return raw.orderBy(entered.desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in RAW_COLUMNS]).limit(n)
 
 

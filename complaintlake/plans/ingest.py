@@ -60,6 +60,9 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
     fresh = latest_successful_attempts(pages).join(committed, ["request_url", "page_id"], "left_anti")
     run_id = uuid.uuid4().hex
     fresh = fresh.checkpoint(eager=True)
+    logged = _read_or_empty(spark, f"{store}/failed_attempts", "page_id bigint").select("page_id")
+    failed = failed_attempts(pages).join(logged, "page_id", "left_anti")
+    failed.write.mode("errorifexists").parquet(f"{store}/failed_attempts/run_id={run_id}")
     n_pages = fresh.count()
     if n_pages == 0:
         return {"run_id": None, "pages": 0}
@@ -67,8 +70,6 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
     marked = classify_feed_records(page_records(fresh))
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     marked.withColumn("outcome", outcome).write.mode("errorifexists").parquet(f"{store}/records/run_id={run_id}")
-    attempts = failed_attempts(pages).join(fresh.select("request_url"), "request_url", "left_semi")
-    attempts.write.mode("errorifexists").parquet(f"{store}/failed_attempts/run_id={run_id}")
     fresh.select("request_url", "page_id", "fetched_at", F.lit(run_id).alias("run_id")).write.mode("append").parquet(
         f"{store}/ledger"
     )

@@ -61,7 +61,7 @@ def latest_successful_attempts(pages: DataFrame) -> DataFrame:
 def failed_attempts(pages: DataFrame) -> DataFrame:
     """Attempts that yield no rows: a non-200 status or no body."""
     return pages.where((F.col("http_status") != 200) | F.col("body").isNull()).select(
-        "page_id", "request_url", "fetched_at", "http_status", F.substring("body", 1, 500).alias("error_text")
+        "page_id", "request_url", "fetched_at", "http_status", F.col("body").alias("error_text")
     )
 
 
@@ -79,15 +79,15 @@ def page_records(attempts: DataFrame) -> DataFrame:
         "request_url",
         "fetched_at",
         F.array(*positions).alias("__pos"),
-        F.size(F.col("__p.header")).alias("__header_size"),
         F.col("__p.records").alias("__r"),
     )
-    missing_header = (F.col("__header_size") > 0) & F.exists(F.col("__pos"), lambda p: p == 0)
+    missing_header = F.exists(F.col("__pos"), lambda p: F.coalesce(p, F.lit(0)) == 0)
     failure = F.raise_error(
         F.concat(F.lit("feed page header lacks a feed column, page_id "), F.col("page_id").cast("string"))
     )
-    with_pos = with_pos.withColumn("__pos", F.when(missing_header, failure).otherwise(F.col("__pos")))
-    rec = with_pos.select("page_id", "request_url", "fetched_at", "__pos", F.explode("__r").alias("__rec"))
+    # inside explode(), the check also holds for a page without data lines
+    records = F.when(missing_header, failure).otherwise(F.col("__r"))
+    rec = with_pos.select("page_id", "request_url", "fetched_at", "__pos", F.explode(records).alias("__rec"))
     n_fields = F.size(F.col("__rec.fields"))
     good = F.col("__rec.problem").isNull() & (n_fields == len(RAW_COLUMNS))
     values = [

@@ -53,6 +53,12 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of the file system it names, which need not be a local one."""
+    fs, hadoop_path, _ = _fs(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, bool]]:
     """(name, finished) of the sub-folders of ``path`` whose name starts with ``prefix``."""
     fs, folder, jvm = _fs(spark, path)

@@ -125,13 +125,14 @@ def start_pages_stream(pages_stream: DataFrame, store: str, checkpoint: str, ava
         ok = batch.where((F.col("http_status") == 200) & F.col("body").isNotNull())
         chosen = ok.groupBy("request_url").agg(F.max(F.struct("fetched_at", "page_id", "body")).alias("__a"))
         chosen = chosen.select("__a.page_id", "request_url", "__a.fetched_at", "__a.body").persist()
-        chosen.select("request_url", "page_id", "fetched_at").write.mode("errorifexists").parquet(
-            new_attempt_path(f"{store}/attempts", tag)
-        )
         marked = classify_feed_records(page_records(chosen))
         outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
         marked.withColumn("outcome", outcome).write.mode("errorifexists").parquet(new_attempt_path(f"{store}/records", tag))
         failed_attempts(batch).write.mode("errorifexists").parquet(new_attempt_path(f"{store}/failed_attempts", tag))
+        # the attempts come last: they make the batch's rows visible
+        chosen.select("request_url", "page_id", "fetched_at").write.mode("errorifexists").parquet(
+            new_attempt_path(f"{store}/attempts", tag)
+        )
         chosen.unpersist()
         batch.unpersist()
 

@@ -6,19 +6,18 @@ is read as its folder restricted to that file name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlake.functions.columns import blank_to_null
 from complaintlake.schemas import FEED_PAGES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from complaintlake.storage import is_folder
 
 
 def _file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
