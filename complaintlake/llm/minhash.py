@@ -20,7 +20,8 @@ from complaintlake.llm.staging import Stages
 
 BANDS, ROWS = 32, 4  # a pair at similarity 0.8 shares a band with probability 0.99999995
 MINIMA, BITS = BANDS * ROWS, 4
-MARGIN = 0.2  # over five standard deviations of the estimate at similarity 0.8
+FINE_MINIMA = 4 * MINIMA  # for bands whose classes must all be compared
+MARGIN = 0.2  # over five standard deviations of an estimate by MINIMA places at similarity 0.8
 
 _random = np.random.default_rng(11)
 _BYTES = _random.integers(0, 2**64, 256, np.uint64) | np.uint64(1)
@@ -59,28 +60,31 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     return np.unique(_mixed(shingles))
 
 
-def _minima(hashes: np.ndarray) -> np.ndarray:
+def _minima(hashes: np.ndarray, count: int = MINIMA) -> np.ndarray:
     low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    found = np.full(MINIMA, 2**32 - 1, np.uint32)
-    factor = np.arange(MINIMA, dtype=np.uint32)[:, None]
+    found = np.full(count, 2**32 - 1, np.uint32)
+    factor = np.arange(count, dtype=np.uint32)[:, None]
     for i in range(0, len(low), 4096):  # a very long text takes no more memory at once
         found = np.minimum(found, (low[i : i + 4096] + factor * high[i : i + 4096]).min(axis=1))
-    return found
+    return found.astype(np.uint64)
 
 
-def _signatures(words: int) -> Callable:
+def _packed(minima: np.ndarray) -> np.ndarray:
+    """The low ``BITS`` bits of every minimum, side by side in 64-bit integers."""
     places = np.arange(0, 64, BITS, dtype=np.uint64)
+    return ((minima & np.uint64(2**BITS - 1)).reshape(-1, 64 // BITS) << places).sum(axis=1, dtype=np.uint64).view(np.int64)
+
 
+def _signatures(words: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 hashes = shingle_hashes(text.as_py(), words)
-                minima = _minima(hashes).astype(np.uint64)
-                packed = ((minima & np.uint64(2**BITS - 1)).reshape(-1, 64 // BITS) << places).sum(axis=1, dtype=np.uint64)
+                minima = _minima(hashes)
                 bands = _mixed((minima.reshape(BANDS, ROWS) * _ROW_MIX).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 ends = [np.bitwise_xor.reduce(hashes), np.add.reduce(_mixed(hashes))]
-                rows.append((len(hashes), *np.array(ends, np.uint64).view(np.int64).tolist(), packed.view(np.int64), bands.view(np.int64)))
+                rows.append((len(hashes), *np.array(ends, np.uint64).view(np.int64).tolist(), _packed(minima), bands.view(np.int64)))
             n, a, b, packed, bands = zip(*rows) if rows else ([],) * 5
             longs = pa.list_(pa.int64())
             yield pa.record_batch(
@@ -91,6 +95,15 @@ def _signatures(words: int) -> Callable:
     return sign
 
 
+def _fine_signatures(words: int) -> Callable:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [_packed(_minima(shingle_hashes(t.as_py(), words), FINE_MINIMA)) for t in batch["text"]]
+            yield pa.record_batch([batch["id"], pa.array(packed, pa.list_(pa.int64()))], ["id", "packed"])
+
+    return sign
+
+
 def _sets(words: int) -> Callable:
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,18 +115,27 @@ def _sets(words: int) -> Callable:
     return hash_sets
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures, corrected for chance collisions of ``BITS`` bits."""
-    lowest = sum(1 << i for i in range(0, 64, BITS))
-    differing = F.lit(0)
-    for i in range(MINIMA * BITS // 64):
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        folded = x
-        for shift in range(1, BITS):
-            folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differing = differing + F.bit_count(folded.bitwiseAND(F.lit(lowest)))
+def _differing(a: Column, b: Column) -> Column:
+    """Number of places that differ in two integers of packed minima."""
+    x = folded = a.bitwiseXOR(b)
+    for shift in range(1, BITS):
+        folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
+    return F.bit_count(folded.bitwiseAND(F.lit(sum(1 << i for i in range(0, 64, BITS)))))
+
+
+def _similarity(differing: Column, minima: int) -> Column:
     chance = 2.0**-BITS
-    return (1 - differing / MINIMA - chance) / (1 - chance)
+    return (1 - differing / minima - chance) / (1 - chance)
+
+
+def estimated_similarity(a: Column, b: Column) -> Column:
+    """Similarity by the first ``MINIMA`` places of two packed signatures, corrected for chance collisions of ``BITS`` bits."""
+    return _similarity(sum(_differing(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(MINIMA * BITS // 64)), MINIMA)
+
+
+def _fine_similarity(a: Column, b: Column) -> Column:
+    """The same by all ``FINE_MINIMA`` places. A loop, as the compiler leaves longer unrolled code uncompiled."""
+    return _similarity(F.aggregate(F.zip_with(a, b, _differing), F.lit(0), lambda total, n: total + n), FINE_MINIMA)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -125,7 +147,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     Two passes find the candidates. The first links every class to the smallest one of each band it
     is in. The second compares the classes of a band that are still in different components, so a
-    large group of copies never makes all its pairs, and no link between components is missed.
+    large group of copies never makes all its pairs, and no link between components is missed. It
+    takes longer signatures, whose estimate leaves few pairs to confirm, and each pair only in the
+    first band that both are in.
     """
     stages = Stages(docs.sparkSession, "minhash")
     texts = docs.select(F.col(id_column).alias("id"), "text")
@@ -145,13 +169,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = _confirmed(stages, "first", texts, signed, pairs.filter(close).select("a", "b"), shingle_words, percent)
     components = connected_components(links, stages, "first-components")
 
-    placed = banded.join(components, "id", "left").select("id", "packed", "band", F.coalesce("component", "id").alias("component"))
+    placed = banded.join(components, "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
     mixed = stages.keep("mixed", placed.join(mixed, "band", "left_semi"))
-    left = mixed.select("band", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("packed").alias("packed_a"))
-    right = mixed.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("packed").alias("packed_b"))
-    pairs = left.join(right, "band").filter((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & close)
-    more = _confirmed(stages, "second", texts, signed, pairs.select("a", "b").distinct(), shingle_words, percent)
+    shared = mixed.groupBy("id").agg(F.collect_list("band").alias("bands"))  # at most BANDS
+    fine = texts.join(shared.select("id"), "id", "left_semi").mapInArrow(_fine_signatures(shingle_words), "id long, packed array<long>")
+    mixed = stages.keep("compared", mixed.join(shared.join(fine, "id"), "id"))
+    left, right = (mixed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "packed", "bands"))) for side in "ab")
+    margin = MARGIN * (MINIMA / FINE_MINIMA) ** 0.5
+    closer = _fine_similarity(F.col("packed_a"), F.col("packed_b")) >= percent / 100 - margin
+    first = F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("band")
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+    pairs = left.join(right, "band").filter(apart & close & first & closer)  # the cheapest tests come first
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    more = _confirmed(stages, "second", texts, signed, pairs, shingle_words, percent)
     components = connected_components(links.unionByName(more), stages, "components")
 
     known = classes.join(components.withColumnRenamed("id", "class"), "class", "left")
