@@ -30,6 +30,8 @@ _PLACES = _random.integers(0, 2**64, 1 << 16, np.uint64) | np.uint64(1)
 _ORDER = _random.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _ROW_MIX = _random.integers(0, 2**64, ROWS, np.uint64) | np.uint64(1)
+# Each minimum has factors of its own. With steady steps between them one shingle would stay the smallest over many places.
+_LOW, _HIGH = _random.integers(0, 2**32, (2, FINE_MINIMA, 1), np.uint32) | np.uint32(1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -61,11 +63,10 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
 
 
 def _minima(hashes: np.ndarray, count: int = MINIMA) -> np.ndarray:
-    low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    low, high = hashes.astype(np.uint32), (hashes >> np.uint64(32)).astype(np.uint32)
     found = np.full(count, 2**32 - 1, np.uint32)
-    factor = np.arange(count, dtype=np.uint32)[:, None]
     for i in range(0, len(low), 4096):  # a very long text takes no more memory at once
-        found = np.minimum(found, (low[i : i + 4096] + factor * high[i : i + 4096]).min(axis=1))
+        found = np.minimum(found, (low[i : i + 4096] * _LOW[:count] + high[i : i + 4096] * _HIGH[:count]).min(axis=1))
     return found.astype(np.uint64)
 
 

@@ -46,5 +46,13 @@ def test_components_equal_those_of_comparing_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == _expected(texts, size)
 
 
+def test_no_pair_of_short_texts_at_the_threshold_is_lost(spark):
+    # made-up pairs that share four of their five shingles
+    pairs = [[f"p{i}w{j}" for j in range(9)] for i in range(5000)]
+    texts = [" ".join(words[:size]) for words in pairs for size in (9, 8)]
+    got = near_duplicates(documents(spark, texts)).filter("kept").collect()
+    assert sorted(r.doc_id for r in got) == list(range(0, len(texts), 2))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
