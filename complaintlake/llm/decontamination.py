@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from complaintlake.llm.numbering import with_row_ids
 from complaintlake.llm.words import word_array, word_count
 
 WINDOW = 13
@@ -111,8 +112,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that are not contaminated, unchanged and with all their columns."""
-    bad = contamination(docs, benchmark, id_column).filter("contaminated").select(id_column)
-    return docs.join(bad, id_column, "left_anti").select(*docs.columns)
+    rows = with_row_ids(docs, id_column)
+    bad = contamination(rows, benchmark, "_row").filter("contaminated").select("_row")
+    return rows.join(bad, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:

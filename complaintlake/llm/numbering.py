@@ -1,10 +1,12 @@
-"""Gapless row numbers within keys, without gathering a key's rows in one task."""
+"""Row numbers: gapless ones within keys, and one for each row of a table whose ids are not unique."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from complaintlake.llm.staging import Stages
+
 ROWS_PER_BUCKET = 50_000
 
 
@@ -31,3 +33,17 @@ def number_rows(frame: DataFrame, keys: list[str], spread_by: list[str], total_r
         .withColumn(name, (F.col("_row") + F.col("_offset")).cast("long"))
         .drop("_bucket", "_row", "_offset")
     )
+
+
+def with_row_ids(frame: DataFrame, id_column: str, name: str = "_row") -> DataFrame:
+    """Add ``name``, a number that no other row has, in the order of ``id_column`` with nulls last.
+
+    Ids that are unique and not null are the numbers themselves. Otherwise the numbered rows are
+    stored, so that every later read sees the same numbers.
+    """
+    own = F.col(id_column)
+    if frame.groupBy(id_column).count().filter(own.isNull() | (F.col("count") > 1)).isEmpty():
+        return frame.withColumn(name, own)
+    # the second key spreads rows of one id, such as all null ones, over many tasks
+    ordered = frame.withColumn(name, F.monotonically_increasing_id()).orderBy(own.asc_nulls_last(), name)
+    return Stages(frame.sparkSession, "row-ids").keep("numbered", ordered.withColumn(name, F.monotonically_increasing_id()))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from complaintlake.llm.numbering import with_row_ids
 from complaintlake.llm.staging import Stages
 
 WINDOW, GRAM = 200, 48
@@ -177,12 +178,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Remove each byte covered by a 200-byte string that also starts anywhere else in ``text``.
 
     Texts are UTF-8 bytes; a match never crosses documents but may lie in one document twice, and
-    all copies of a repeat are removed. Returns ``id_column`` (whole numbers, not null), ``n_bytes``,
-    ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes. Null texts count as
-    empty. Extra columns are ignored.
+    all copies of a repeat are removed. Returns a row for every row of ``docs``, also when ids are null
+    or repeated: ``id_column`` (whole numbers), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs)
+    and ``kept``, the remaining bytes. Null texts count as empty. Extra columns are ignored.
     """
     stages = Stages(docs.sparkSession, "repeats")
-    texts = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), "text")
+    rows = with_row_ids(docs.select(id_column, "text"), id_column)
+    rows = rows.select(F.col("_row").cast("long").alias("id"), F.col(id_column).cast("long").alias("own_id"), "text")
+    texts = rows.select("id", "text")
     anchors = texts.mapInArrow(_anchor_rows, "id long, key long, content long, start long, windows long, place long")
     anchors = stages.keep("anchors", anchors)
     repeated = anchors.groupBy("key").count().filter("count > 1").select("key")
@@ -203,7 +206,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     suffixes = suffixes.repartition("key").sortWithinPartitions("key", "right")
     spans = suffixes.mapInArrow(_scan, "id long, start long, end long").unionByName(copied)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    kept = texts.join(spans, "id", "left").mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = rows.join(spans, "id", "left").select(F.col("own_id").alias("id"), "text", "spans")
+    kept = found.mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("id", id_column)
 
 
@@ -217,6 +221,7 @@ def texts_without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFra
     def readable(kept: pa.Array) -> pa.Array:
         return pa.array([None if k is None else k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
 
-    kept = without_repeats(docs, id_column).filter("n_removed > 0").select(id_column, readable(F.col("kept")).alias("_kept"))
+    rows = with_row_ids(docs, id_column)
+    kept = without_repeats(rows, "_row").filter("n_removed > 0").select("_row", readable(F.col("kept")).alias("_kept"))
     text = F.coalesce("_kept", F.col("text"))
-    return docs.join(kept, id_column, "left").withColumn("text", text).select(*docs.columns)
+    return rows.join(kept, "_row", "left").withColumn("text", text).select(*docs.columns)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 from rows import TEXTS, documents
 
 from complaintlake.llm.repeats import without_repeats
@@ -30,5 +31,12 @@ def test_removed_bytes_equal_those_of_comparing_all_windows(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == _expected(texts)
 
 
+def test_rows_with_null_or_repeated_ids_are_all_returned(spark):
+    texts = ["a text that stands once", "passage " * 50, "passage " * 50, "x" * 150]
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("case when doc_id < 2 then null else 7 end"))
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in without_repeats(docs).collect())
+    assert got == [(0, 23, 0), (0, 400, 400), (7, 150, 0), (7, 400, 400)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert without_repeats(documents(spark, [])).count() == 0
