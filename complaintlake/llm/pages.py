@@ -94,8 +94,8 @@ def _features(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
         for name in containers:
             row[crc32(name.encode()) % PATHS] = 1
         words = text.split()
-        for word in words[:64]:  # the words are a hint about the block; its text is kept whole
-            row[PATHS + crc32(word.encode()) % WORDS] += 1 / min(len(words), 64)
+        hashed = [crc32(word.encode()) % WORDS for word in words]
+        row[PATHS : PATHS + WORDS] = np.bincount(hashed, minlength=WORDS) / len(words)
         row[-2:] = np.log1p(len(words)) / 5, text[-1] in ".!?"
     return rows
 

@@ -3,7 +3,7 @@ from html import unescape
 
 from helpers import tables_dir
 
-from complaintlake.llm.pages import extract_articles, fit_labeller
+from complaintlake.llm.pages import PATHS, WORDS, _features, extract_articles, fit_labeller
 
 # Made-up pages, built otherwise than those the model learns from
 BODY = "".join(f"<p>Paragraph {i} says &lt;something&gt; <b>bold</b>&nbsp;here.<br>And\n more.</p>" for i in range(4))
@@ -36,3 +36,10 @@ def test_articles_of_pages_the_model_has_not_seen(spark):
     texts = {r.page_id: r.text for r in odd.collect()}
     paragraphs = "\n\n".join(f"Paragraph {i} says <something> bold here. And more." for i in range(4))
     assert texts == {1: "Title\n\n" + paragraphs, 2: "", 3: "", 4: "", 5: "T\n\n" + paragraphs}
+
+
+def test_all_words_of_a_long_block_count():
+    begin, end = "same " * 100, "later " * 300
+    short, long = _features([(("p",), begin), (("p",), begin + end)])[:, PATHS : PATHS + WORDS]
+    assert sorted(short[short > 0]) == [1]
+    assert sorted(long[long > 0]) == [0.25, 0.75]
