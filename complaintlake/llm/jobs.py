@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.llm.bpe import encode_documents
+from complaintlake.llm.codebooks import codebook_digest, fit_codes, with_label_errors
 from complaintlake.llm.decontamination import contamination
 from complaintlake.llm.embeddings import near_duplicate_vectors
+from complaintlake.llm.filters import audit_filter_orders, filter_failures
 from complaintlake.llm.licenses import scan_licenses
 from complaintlake.llm.minhash import near_duplicates
 from complaintlake.llm.pages import extract_articles, fit_labeller
 from complaintlake.llm.quality import NeighbourVote, fit_quality, score_quality
 from complaintlake.llm.repeats import without_repeats
 from complaintlake.llm.sharding import shard_documents
+from complaintlake.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 24
 
@@ -100,3 +103,27 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     pages = _table(spark, tables, "pages").select("page_id", "url", "html")
     articles = extract_articles(pages, fit_labeller(pages))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, by language."""
+    return audit_filter_orders(filter_failures(_table(spark, tables, "documents")), _table(spark, tables, "labels"))
+
+
+def compress_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Four-byte code of every embedding vector, with its error and that of all vectors of its label."""
+    coded, books = fit_codes(_table(spark, tables, "embeddings"))
+    return with_label_errors(coded).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def score_corpus_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, by a model that has seen none of the held-out documents."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs.filter(~_held_out()), _table(spark, tables, "labels").filter(~_held_out()))
+    return score_toxicity(docs, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
