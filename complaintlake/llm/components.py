@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def connected_components(edges: DataFrame, stages: Stages, name: str) -> DataFra
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges, before = stages.keep(f"{name}-0", edges.filter("a <> b").select(high, low).distinct()), None
-    for turn in range(1, 100):
+    for turn in count(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.filter("b > a").join(smallest, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
