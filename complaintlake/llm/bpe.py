@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 # How the public .tiktoken vocabularies split a text into pieces that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 800_000  # of each Python worker; a full cache is emptied
+# Limits of each Python worker's caches; a full cache is emptied. Pieces that come once only pass through the small one.
+CACHED_PIECES, NEW_PIECES, CACHED_PAIRS = 250_000, 60_000, 300_000
 
 
 class PrefixEncoder:
@@ -37,6 +38,7 @@ class PrefixEncoder:
         self._split: dict[int, tuple[int, int] | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
         self._pieces: dict[str, bytes] = {}  # ids as packed 32-bit integers
+        self._new_pieces: dict[str, bytes] = {}  # seen once so far
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens that merge into ``token``; None if it is a single byte."""
@@ -79,7 +81,7 @@ class PrefixEncoder:
         appended, or its part before an edit.
         """
         last, endings, pairs = list(known), self.endings, self._pairs
-        if len(pairs) > CACHED_PIECES:
+        if len(pairs) > CACHED_PAIRS:
             pairs.clear()
         for end in range(len(last) + 1, len(data) + 1):
             for start in range(end - 1, -1, -1):
@@ -111,13 +113,19 @@ class PrefixEncoder:
 
     def encode_piece(self, piece: str) -> bytes:
         """The ids of one piece of text, as packed 32-bit integers."""
+        ids = self._new_pieces.pop(piece, None)
+        if ids is not None:
+            if len(self._pieces) >= CACHED_PIECES:
+                self._pieces.clear()
+            self._pieces[piece] = ids
+            return ids
         data = piece.encode()
         whole = self.ranks.get(data)  # a piece that is a token stays whole
         ids = array("i", [whole] if whole is not None else self.encoding(self.last_tokens(data))).tobytes()
-        if len(self._pieces) >= CACHED_PIECES:
-            self._pieces.clear()
+        if len(self._new_pieces) >= NEW_PIECES:
+            self._new_pieces.clear()
         if len(data) <= 64:
-            self._pieces[piece] = ids
+            self._new_pieces[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -154,7 +162,7 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        ids = [encoder.encode(t) if t else np.empty(0, np.int32) for t in texts.to_pylist()]
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
