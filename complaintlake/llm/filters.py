@@ -25,7 +25,7 @@ FILTERS = "ABCDE"  # short, repetitive, capitals, symbols, copy
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 200, 50, 3
 SYMBOLS, CAPITALS = b"#$%&*|", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-RANGES_PER_PARTITION, SAMPLES_PER_RANGE = 8, 8
+RANGES_PER_PARTITION, SAMPLES_PER_RANGE = 4, 8
 HEAD = 1_000  # bytes of a sampled text; texts that agree in all of them are told apart by checksum
 BLOCK = 1 << 24  # bytes of text that one trie holds
 _NO_ID = float("inf")
@@ -96,8 +96,8 @@ def failed_alone(text: str) -> str:
 
 def _range_bounds(texts: DataFrame, ranges: int) -> list[tuple[bytes, int]]:
     """Bounds that deal texts to about equal ranges: a prefix, and a checksum where texts agree in their heads."""
-    head = F.substring(F.col("text").cast("binary"), 1, HEAD)
-    picked = texts.orderBy(F.xxhash64("id")).select(head, F.crc32("text")).limit(ranges * SAMPLES_PER_RANGE)
+    share = min(1.0, ranges * SAMPLES_PER_RANGE / max(texts.count(), 1))
+    picked = texts.sample(share, seed=1).select(F.substring(F.col("text").cast("binary"), 1, HEAD), F.crc32("text"))
     sample = sorted({(bytes(head), crc) for head, crc in picked.collect()})
     bounds = []
     for i in range(1, ranges):

@@ -108,6 +108,14 @@ class ToxicityModel:
         return float(_sigmoid(self.weights[present].sum()))
 
 
+def _picked(ids: DataFrame, size: int) -> DataFrame:
+    """The ``size`` ids with the smallest hashes, or all if there are fewer."""
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    # no task sends many more rows than it has in the result
+    bound = min(1.0, (size + 10 * size**0.5) / max(ids.count(), 1)) * 2.0**63
+    return ids.filter(place <= F.lit(bound)).orderBy(place, "doc_id").limit(size)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> ToxicityModel:
     """Fit on the ``docs`` that ``labels`` (doc_id, toxic) marks as toxic, and on others as unjudged texts.
 
@@ -119,9 +127,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
         prior = known.agg(F.avg("toxic")).first()[0]
     if not prior or prior >= 1:
         raise ValueError("labels must mark some documents as toxic, but not all")
-    by_hash = F.xxhash64("doc_id")
-    toxic = known.filter("toxic = 1").orderBy(by_hash, "doc_id").limit(EXAMPLES).select("doc_id", F.lit(True).alias("is_toxic"))
-    others = docs.select("doc_id").orderBy(by_hash, "doc_id").limit(UNJUDGED).select("doc_id", F.lit(False).alias("is_toxic"))
+    toxic = _picked(known.filter("toxic = 1").select("doc_id"), EXAMPLES).withColumn("is_toxic", F.lit(True))
+    others = _picked(docs.select("doc_id"), UNJUDGED).withColumn("is_toxic", F.lit(False))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
