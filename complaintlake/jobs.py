@@ -20,35 +20,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
-from complaintlake.operators import cleaning, enrich, quality, versions
-from complaintlake.plans import etl, ingest, reports
+from complaintlake.operators import buildings, cleaning, enrich, quality, versions
+from complaintlake.plans import etl, ingest, refresh, reports
 from complaintlake.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
 from complaintlake.sources import feed_pages as pages_io
 from complaintlake.sources import tables as io
-from complaintlake.storage import latest_version_path, new_store
+from complaintlake.storage import new_store, table_state
 
 
 class ComplaintTables:
-    """Lazily read inputs and derived stages of one folder of tables."""
+    """Lazily read inputs and derived stages of one folder of tables.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``fmt="csv"`` the feed and both code tables are headered CSV files
+    (``<name>.csv``) instead of Parquet tables.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.fmt = fmt
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def path(self, name: str, fmt: str = "parquet") -> str:
+        return f"{self.folder}/{name}.{fmt}"
 
     @cached_property
     def raw(self) -> DataFrame:
+        if self.fmt == "csv":
+            return io.read_raw_csv(self.spark, self.path("complaints_raw", "csv"), multi_line=True)
         return io.read_raw_complaints(self.spark, self.path("complaints_raw"))
 
     @cached_property
     def categories(self) -> io.CodeTable:
-        return io.load_category_codes(self.spark, self.path("category_codes"))
+        return io.load_category_codes(self.spark, self.path("category_codes", self.fmt), self.fmt)
 
     @cached_property
     def dispositions(self) -> io.CodeTable:
-        return io.load_disposition_codes(self.spark, self.path("disposition_codes"))
+        return io.load_disposition_codes(self.spark, self.path("disposition_codes", self.fmt), self.fmt)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -293,7 +300,7 @@ def run_complaint_etl(spark: SparkSession, tables_dir: str, store: str | None =
 
 def read_clean_table(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The clean table the batch job stored, read back as report input."""
-    if store and latest_version_path(spark, f"{store}/clean"):
+    if store and table_state(spark, f"{store}/clean"):
         return io.read_table(spark, f"{store}/clean")
     return run_complaint_etl(spark, tables_dir, store)
 
@@ -532,7 +539,37 @@ def duplicate_complaint_versions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def pending_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per borough: complaints awaiting inspection now and the oldest entry date."""
-    return versions.pending_backlog(ComplaintTables(spark, tables_dir).current)
+    return versions.pending_backlog(versions.current_dates(ComplaintTables(spark, tables_dir).raw))
+
+
+def complaint_history(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Every state of every complaint with the period for which it held, stored as the history table."""
+    store = store or new_store(spark, "complaint_history")
+    io.replace_table(versions.complaint_history(ComplaintTables(spark, tables_dir).raw), f"{store}/history")
+    return io.read_table(spark, f"{store}/history")
+
+
+# ---------------------------------------------------------------- buildings and neighbourhoods
+
+
+def building_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per building with its usual address and postal code."""
+    return buildings.building_register(ComplaintTables(spark, tables_dir).current)
+
+
+def complaint_episodes(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    """Complaints about one building that follow one another closely, as episodes."""
+    return buildings.complaint_episodes(ComplaintTables(spark, tables_dir).current, gap_days)
+
+
+def complaint_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a postal code had far more complaints than in the year before."""
+    return buildings.complaint_surges(ComplaintTables(spark, tables_dir).current)
+
+
+def repeat_buildings(spark, tables_dir, clean_table=None):
+    """Buildings with clean complaints in several calendar years, with the count of each year."""
+    return buildings.repeat_buildings(_clean(spark, tables_dir, clean_table))
 
 
 # ---------------------------------------------------------------- data quality
@@ -578,8 +615,31 @@ def merge_feed_into_current(spark: SparkSession, tables_dir: str, store: str | N
     t = ComplaintTables(spark, tables_dir)
     ingest.ingest_feed_pages_run(spark, t.pages, f"{store}/ingest")
     incoming = ingest.landed_feed_rows(spark, f"{store}/ingest")
-    written = ingest.merge_into_current(spark, incoming, f"{store}/current", base=t.current)
-    return spark.read.parquet(written)
+    ingest.merge_into_current(spark, t.current, incoming, f"{store}/current")
+    return io.read_table(spark, f"{store}/current")
+
+
+def feed_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested feed page: attempts, failures and what the page yielded."""
+    return pages_io.page_outcomes(ComplaintTables(spark, tables_dir).pages)
+
+
+def fetch_complaint_feed(spark: SparkSession, urls: list[str], store: str, timeout: float = 60.0) -> DataFrame:
+    """Fetch the feed's pages from their addresses; returns all landed rows, 15 text columns.
+
+    The landing is kept under ``store``: fetching an address again replaces the rows
+    that its page gave before.
+    """
+    ingest.fetch_and_ingest(spark, urls, store, timeout)
+    return ingest.landed_feed_rows(spark, store).select(*RAW_COLUMNS)
+
+
+def run_feed_to_reports(spark: SparkSession, tables_dir: str, store: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The whole job from fetched pages to stored reports; returns the stored clean table."""
+    store = store or new_store(spark, "feed_to_reports")
+    t = ComplaintTables(spark, tables_dir, fmt)
+    run = refresh.run_feed_to_reports(spark, t.raw, t.pages, t.categories, t.dispositions, store)
+    return io.read_table(spark, run.clean_path)
 
 
 # ---------------------------------------------------------------- streams

@@ -2,8 +2,8 @@
 
 All of them are many-to-one: they never add or drop a row (except
 :func:`attach_population`, which keeps only known boroughs).  Code labels come
-from validated lookups with unique codes, joined with a broadcast hash join when
-the lookup's row count allows it, so the complaint rows are never shuffled.
+from validated lookups with unique codes, which Spark broadcasts while they are
+small, so the complaint rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def attach_code_label(df: DataFrame, codes: CodeTable, key: str, label: str) ->
     Matching is exact (case and spaces matter).  Codes are unique in a
     :class:`CodeTable`, so the left join keeps the row count.
     """
-    lookup = codes.join_side().select(F.col("code").alias("__code"), F.col("description").alias(label))
+    lookup = codes.df.select(F.col("code").alias("__code"), F.col("description").alias(label))
     return df.join(lookup, df[key] == lookup["__code"], "left").drop("__code")
 
 

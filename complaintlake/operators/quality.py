@@ -69,7 +69,7 @@ def unknown_code_report(raw: DataFrame, categories: CodeTable, dispositions: Cod
         counts = raw.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("code")).agg(
             F.count(F.lit(1)).alias("total")
         )
-        return counts.join(codes.join_side().select("code"), "code", "left_anti").select(
+        return counts.join(codes.df.select("code"), "code", "left_anti").select(
             F.lit(kind).alias("kind"), "code", "total"
         )
 

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from complaintlake.functions.columns import borough_of, parse_run_date, parse_us_date
 from complaintlake.schemas import RAW_COLUMNS
 
-_VALUE_COLUMNS = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
+# Columns after the stamp, in the order in which they settle ties.
+_TIE_DATES = ["inspection_date", "date_entered"]
+_VALUE_COLUMNS = [*_TIE_DATES, *(c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate", *_TIE_DATES))]
 
 
 def _latest_by_key(df: DataFrame, order: list[str], carry: list[str]) -> DataFrame:
@@ -42,6 +44,14 @@ def current_complaints(raw: DataFrame) -> DataFrame:
     return latest.select(*RAW_COLUMNS)
 
 
+def current_dates(raw: DataFrame) -> DataFrame:
+    """``complaint_number``, ``inspection_date`` and ``date_entered`` of :func:`current_complaints`.
+
+    The two dates come first among the columns that settle ties, so no other column is shuffled.
+    """
+    return _latest_by_key(raw, ["dobrundate"], _TIE_DATES).drop("dobrundate")
+
+
 def published_by(as_of: dt.date | str):
     """Text predicate on ``dobrundate`` keeping every stamp dated on or before ``as_of``.
 
@@ -83,6 +93,30 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return _latest_by_key(cur.unionByName(new), order, _VALUE_COLUMNS).select(*RAW_COLUMNS)
 
 
+def complaint_history(raw: DataFrame) -> DataFrame:
+    """Every state in which a complaint was published and the period for which it held.
+
+    Consecutive versions that agree in all columns but the stamp form one period.
+    ``valid_from`` is the stamp of its first version, ``valid_to`` that of the
+    next period, NULL for the current one.  The window runs over one row per
+    complaint and stamp, so repeated rows never gather in one task.
+    """
+    states = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
+    versions = (
+        raw.where(F.col("complaint_number").isNotNull())
+        .groupBy("complaint_number", "dobrundate")
+        .agg(F.max(F.struct(*_VALUE_COLUMNS)).alias("state"))
+    )
+    in_order = Window.partitionBy("complaint_number").orderBy(F.col("dobrundate").asc_nulls_first())
+    periods = versions.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return periods.select(
+        "complaint_number",
+        *[F.col(f"state.{c}").alias(c) for c in states],
+        F.col("dobrundate").alias("valid_from"),
+        F.lead("dobrundate").over(in_order).alias("valid_to"),
+    )
+
+
 def _runs(raw: DataFrame) -> DataFrame:
     return raw.select("complaint_number", *_VALUE_COLUMNS, "dobrundate", parse_run_date("dobrundate").alias("run_date"))
 
@@ -137,7 +171,7 @@ def backlog_by_run_date(raw: DataFrame) -> DataFrame:
         _runs(raw)
         .where(F.col("complaint_number").isNotNull())
         .groupBy("complaint_number", "run_date")
-        .agg(F.max(F.struct("dobrundate", *_VALUE_COLUMNS)).alias("__v"))
+        .agg(F.max(F.struct("dobrundate", "inspection_date")).alias("__v"))
         .select("complaint_number", "run_date", F.col("__v.inspection_date").isNull().cast("int").alias("open"))
     )
     by_complaint = Window.partitionBy("complaint_number").orderBy("run_date")

@@ -4,12 +4,16 @@ Built on the shared stage chain of :mod:`complaintlake.plans.stages_sql`.
 """
 
 from complaintlake.plans.stages_sql import RAW_COLUMN_LIST, STAGES
+from complaintlake.schemas import RAW_COLUMNS
 
-# Latest row per complaint: greatest stamp, then greatest other columns, NULL lowest.
+_STATE = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
+_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in dict.fromkeys(["inspection_date", "date_entered", *_STATE]))
+
+# Latest row per complaint: greatest stamp, then greatest inspection and entry dates, then other columns, NULL lowest.
 _LATEST = """
 latest AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY complaint_number ORDER BY dobrundate DESC NULLS LAST, status DESC NULLS LAST, date_entered DESC NULLS LAST, house_number DESC NULLS LAST, house_street DESC NULLS LAST, zip_code DESC NULLS LAST, bin DESC NULLS LAST, community_board DESC NULLS LAST, special_district DESC NULLS LAST, complaint_category DESC NULLS LAST, unit DESC NULLS LAST, disposition_date DESC NULLS LAST, disposition_code DESC NULLS LAST, inspection_date DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY complaint_number ORDER BY dobrundate DESC NULLS LAST, """ + _TIES + """) AS rn
     FROM {source} WHERE complaint_number IS NOT NULL)
   WHERE rn = 1
 )"""
@@ -46,7 +50,7 @@ runs AS (SELECT *, CAST(strptime(substr(dobrundate, 1, 8), '%Y%m%d') AS DATE) AS
 dates AS (SELECT DISTINCT run_date FROM runs),
 states AS (
   SELECT d.run_date, r.complaint_number,
-         arg_max(r.inspection_date IS NULL, struct_pack(p0 := r.dobrundate IS NOT NULL, v0 := r.dobrundate, p1 := r.status IS NOT NULL, v1 := r.status, p2 := r.date_entered IS NOT NULL, v2 := r.date_entered, p3 := r.house_number IS NOT NULL, v3 := r.house_number, p4 := r.house_street IS NOT NULL, v4 := r.house_street, p5 := r.zip_code IS NOT NULL, v5 := r.zip_code, p6 := r.bin IS NOT NULL, v6 := r.bin, p7 := r.community_board IS NOT NULL, v7 := r.community_board, p8 := r.special_district IS NOT NULL, v8 := r.special_district, p9 := r.complaint_category IS NOT NULL, v9 := r.complaint_category, p10 := r.unit IS NOT NULL, v10 := r.unit, p11 := r.disposition_date IS NOT NULL, v11 := r.disposition_date, p12 := r.disposition_code IS NOT NULL, v12 := r.disposition_code, p13 := r.inspection_date IS NOT NULL, v13 := r.inspection_date)) AS open
+         arg_max(r.inspection_date IS NULL, struct_pack(p0 := r.dobrundate IS NOT NULL, v0 := r.dobrundate, p1 := r.inspection_date IS NOT NULL, v1 := r.inspection_date)) AS open
   FROM dates d JOIN runs r ON r.run_date <= d.run_date
   GROUP BY d.run_date, r.complaint_number
 )
@@ -106,3 +110,19 @@ FROM (SELECT concat_ws(',', CASE WHEN complaint_number IS NULL THEN 'complaint_n
       WHERE complaint_number IS NULL OR date_entered IS NULL OR house_number IS NULL OR house_street IS NULL
          OR unit IS NULL OR zip_code IS NULL OR inspection_date IS NULL)
 GROUP BY missing ORDER BY total DESC, missing"""
+
+
+COMPLAINT_HISTORY_SQL = STAGES + """,
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY complaint_number, dobrundate ORDER BY """ + _TIES + """) AS rn
+    FROM raw WHERE complaint_number IS NOT NULL)
+  WHERE rn = 1
+),
+states AS (
+  SELECT *, concat_ws('|', """ + ", ".join(f"coalesce('+' || {c}, '-')" for c in _STATE) + """) AS state FROM versions
+),
+changes AS (SELECT *, lag(state) OVER (PARTITION BY complaint_number ORDER BY dobrundate NULLS FIRST) AS before FROM states)
+SELECT complaint_number, """ + ", ".join(_STATE) + """, dobrundate AS valid_from,
+       lead(dobrundate) OVER (PARTITION BY complaint_number ORDER BY dobrundate NULLS FIRST) AS valid_to
+FROM changes WHERE before IS NULL OR state <> before"""

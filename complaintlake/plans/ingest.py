@@ -9,9 +9,12 @@ therefore leaves nothing visible, and the next run ingests the same pages again;
 pages already committed are never repeated.  A later successful retry of an
 already ingested URL supersedes the earlier attempt's rows.
 
-The current-state table is versioned: a merge writes a complete new version
-folder and readers take the highest version that finished writing, so a merge
-stopped half way leaves the previous version in place and nothing is deleted.
+Pages can also be fetched from their addresses.  The attempts are stored before
+anything reads them, so each address is read once a run, and every attempt has
+an id of its own, so a page's new content replaces the rows of its old one.
+
+The current-state table is split into buckets by complaint number; a merge
+writes only the buckets in which a complaint changed.
 """
 
 from __future__ import annotations
@@ -20,27 +23,25 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from complaintlake.operators.versions import merge_versions
-from complaintlake.schemas import RAW_COLUMNS
-from complaintlake.storage import ensure_checkpoint_dir, latest_version_path, next_version_path
+from complaintlake.schemas import FEED_PAGES_SCHEMA, RAW_COLUMNS
+from complaintlake.storage import ensure_checkpoint_dir, exists, table_state
 from complaintlake.sources.feed_pages import (
     failed_attempts,
+    fetch_pages,
     latest_successful_attempts,
     page_records,
     classify_feed_records,
 )
+from complaintlake.sources.tables import read_table, upsert_table
 
 LEDGER_SCHEMA = "request_url string, page_id bigint, fetched_at timestamp_ntz, run_id string"
 ACCEPTED_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", page_id bigint, fetched_at timestamp_ntz, run_id string"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _chosen_pages(spark: SparkSession, store: str) -> DataFrame:
@@ -53,7 +54,8 @@ def _chosen_pages(spark: SparkSession, store: str) -> DataFrame:
 def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) -> dict:
     """Ingest the pages not yet committed to the ledger under ``store``.
 
-    Returns the run id and the number of pages committed by this run.
+    ``pages`` is read more than once, so it should be a stored table.  Returns the
+    run id and the number of pages committed by this run.
     """
     ensure_checkpoint_dir(spark)
     committed = _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA).select("request_url", "page_id")
@@ -76,11 +78,21 @@ def ingest_feed_pages_run(spark: SparkSession, pages: DataFrame, store: str) ->
     return {"run_id": run_id, "pages": n_pages}
 
 
+def fetch_and_ingest(spark: SparkSession, urls: list[str], store: str, timeout: float = 60.0) -> dict:
+    """Fetch every address once and ingest the pages into the landing under ``store``.
+
+    A page that was fetched before is replaced by its new content; after a failed
+    fetch its earlier rows stay.  Failed fetches are logged with the others.
+    """
+    run = f"{store}/fetched/run_id={uuid.uuid4().hex}"
+    fetch_pages(spark, urls, timeout).write.parquet(run)
+    return ingest_feed_pages_run(spark, spark.read.schema(FEED_PAGES_SCHEMA).parquet(run), store)
+
+
 def _committed_records(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        records = spark.read.parquet(f"{store}/records")
-    except AnalysisException:
+    if not exists(spark, f"{store}/records"):
         return None
+    records = spark.read.parquet(f"{store}/records")
     chosen = _chosen_pages(spark, store).select("page_id", "run_id")
     return records.join(chosen, ["page_id", "run_id"], "left_semi")
 
@@ -109,18 +121,21 @@ def committed_pages(spark: SparkSession, store: str) -> DataFrame:
     return _read_or_empty(spark, f"{store}/ledger", LEDGER_SCHEMA)
 
 
-def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str, base: DataFrame | None = None) -> str:
-    """Upsert feed rows into the versioned current-state table at ``table``.
+def merge_into_current(spark: SparkSession, published: DataFrame, incoming: DataFrame, table: str) -> int:
+    """Bring the current-state table at ``table`` up to date; returns the number of buckets written.
 
-    ``incoming`` has the 15 raw columns plus ``fetched_at`` and ``page_id``.
-    When the table has no version yet, ``base`` (15 raw columns, one row per
-    complaint) seeds it.  Returns the folder of the version written.
+    ``published`` has the current row of every landed complaint (15 raw columns),
+    ``incoming`` the landed page rows with ``fetched_at`` and ``page_id``.  Rows that
+    the table holds already are left alone, so the same input changes nothing.
     """
-    latest = latest_version_path(spark, table)
-    if latest is not None:
-        current = spark.read.parquet(latest)
-    else:
-        current = base if base is not None else spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
-    target = next_version_path(spark, table)
-    merge_versions(current, incoming).write.mode("errorifexists").parquet(target)
-    return target
+    latest = merge_versions(published, incoming)
+    if table_state(spark, table) is not None:
+        latest = latest.subtract(read_table(spark, table))
+    ensure_checkpoint_dir(spark)
+    changed = latest.checkpoint()  # read twice below
+
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        fetched = new.select("*", F.lit(None).alias("fetched_at"), F.lit(None).alias("page_id"))
+        return merge_versions(old, fetched)
+
+    return upsert_table(changed, table, "complaint_number", combine)

@@ -10,25 +10,10 @@ import re
 
 import pandas as pd
 
-# One CSV field: quoted (doubled quotes inside) or unquoted.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"\r\n]*)'
-_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*")
-_FIELD_TOKEN = re.compile(r'"((?:[^"]|"")*)"|([^,"\r\n]*)')
-_LINE_END = re.compile(r"\r\n|\n")
-
-
-def _fields(record: str) -> list[str | None]:
-    out: list[str | None] = []
-    pos = 0
-    while True:
-        m = _FIELD_TOKEN.match(record, pos)
-        quoted, plain = m.group(1), m.group(2)
-        value = quoted.replace('""', '"') if quoted is not None else plain
-        out.append(value if value != "" else None)
-        pos = m.end()
-        if pos >= len(record):
-            return out
-        pos += 1  # the comma
+# Text that ends at a comma or line end; a carriage return ends a line only before a line feed.
+_PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
+# One field: quoted if it starts with a quote (doubled quotes inside), otherwise plain, quotes included.
+_FIELD = re.compile(rf'(?:"((?:[^"]|"")*+)"|(?!"))({_PLAIN})')
 
 
 def split_csv_records(body: str) -> tuple[list[str | None], list[dict]]:
@@ -37,36 +22,32 @@ def split_csv_records(body: str) -> tuple[list[str | None], list[dict]]:
     Records end at CRLF or LF outside quotes; the last line end is optional.
     Each record is a dict with ``line`` (0 is the header), ``fields`` and
     ``problem``: NULL for a readable record, 'unclosed_quote' for a tail left
-    inside an open quote, 'bad_quoting' for a line with a stray quote.  Blank
+    inside an open quote, together with what precedes it in its line.  Blank
     lines are skipped.  Empty fields, quoted or not, are None.
     """
     header: list[str | None] = []
     records: list[dict] = []
-    pos, n, line = 0, len(body), 0
-    while pos < n:
-        m = _RECORD.match(body, pos)
-        end = m.end()
-        brk = _LINE_END.match(body, end)
-        if end == n or brk:
-            text = body[pos:end]
-            if text != "":
-                fields = _fields(text)
-                if line == 0:
-                    header = fields
-                else:
-                    records.append({"line": line, "fields": fields, "problem": None, "text": None})
-                line += 1
-            pos = brk.end() if brk else n
-            continue
-        opens_field = end == pos or body[end - 1] == ","
-        if opens_field and body[end] == '"' and body.find('"', end + 1) < 0:
-            records.append({"line": line, "fields": None, "problem": "unclosed_quote", "text": body[pos:]})
-            break
-        nxt = _LINE_END.search(body, end)
-        stop = nxt.start() if nxt else n
-        records.append({"line": line, "fields": None, "problem": "bad_quoting", "text": body[pos:stop]})
-        line += 1
-        pos = nxt.end() if nxt else n
+    pos, line = 0, 0
+    while pos < len(body):
+        start, fields = pos, []
+        while True:
+            field = _FIELD.match(body, pos)
+            if field is None:
+                records.append({"line": line, "fields": None, "problem": "unclosed_quote", "text": body[start:]})
+                return header, records
+            quoted, plain = field.groups()
+            fields.append(((quoted or "").replace('""', '"') + plain) or None)
+            pos = field.end()
+            if not body.startswith(",", pos):
+                break
+            pos += 1
+        if pos > start:
+            if line == 0:
+                header = fields
+            else:
+                records.append({"line": line, "fields": fields, "problem": None, "text": None})
+            line += 1
+        pos += 2 if body.startswith("\r\n", pos) else 1
     return header, records
 
 

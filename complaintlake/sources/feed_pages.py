@@ -161,19 +161,51 @@ def ingest_feed_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*RAW_COLUMNS, "page_id"), quarantine
 
 
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Per requested page: its attempts, its failures and what the attempt in use yielded.
+
+    ``rows_read`` are the lines that give a complaint row, ``rows_accepted`` those
+    of them that pass validation, and ``broken_lines`` all other lines that aren't
+    blank.  They are 0, and ``used_page_id`` NULL, for a page that never succeeded.
+    """
+    failed = (F.col("http_status") != 200) | F.col("body").isNull()
+    attempts = pages.groupBy("request_url").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(failed).alias("failed"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.max(F.when(~failed, F.struct("fetched_at", "page_id"))).getField("page_id").alias("used_page_id"),
+    )
+    records = page_records(latest_successful_attempts(pages))
+    readable = F.col("problem").isNull()
+    lines = records.groupBy("request_url").agg(
+        F.count_if(readable).alias("rows_read"),
+        F.count_if(readable & (rejection_reason() == "")).alias("rows_accepted"),
+        F.count_if(~readable).alias("broken_lines"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_read", "rows_accepted", "broken_lines")]
+    columns = ["request_url", "attempts", "failed", "last_attempt", "used_page_id"]
+    return attempts.join(lines, "request_url", "left").select(*columns, *counts)
+
+
 def fetch_pages(spark, urls: list[str], timeout: float = 60.0) -> DataFrame:
-    """Fetch page URLs on the executors as attempt rows (one partition per URL)."""
+    """Fetch page URLs on the executors as attempt rows (one partition per URL).
+
+    Every evaluation of the result fetches again: store it before using it more
+    than once, as :func:`complaintlake.plans.ingest.fetch_and_ingest` does.
+    """
     import json
 
     from complaintlake.sources import http_pages
 
     cloudpickle.register_pickle_by_value(http_pages)
     spark.dataSource.register(http_pages.FeedPagesDataSource)
-    return (
-        spark.read.format(http_pages.FORMAT_NAME).option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load()
-    )
+    source = spark.read.format(http_pages.FORMAT_NAME).option("urls", json.dumps(list(dict.fromkeys(urls))))
+    return source.option("timeout", str(timeout)).load()
 
 
 def read_http_csv(spark, urls: list[str], timeout: float = 60.0) -> DataFrame:
-    """Raw complaint rows (15 columns plus page_id) of freshly fetched pages."""
-    return read_feed_pages(fetch_pages(spark, urls, timeout))
+    """Raw complaint rows (15 columns plus page_id) of freshly fetched pages; a failed fetch fails the job."""
+    pages = fetch_pages(spark, urls, timeout)
+    failure = F.raise_error(F.concat_ws(" ", F.lit("fetching failed:"), "request_url", F.col("http_status").cast("string"), "body"))
+    body = F.when(F.col("http_status") == 200, F.col("body")).otherwise(failure.cast("string"))
+    return read_feed_pages(pages.withColumn("body", body).withColumn("http_status", F.lit(200)))

@@ -4,9 +4,10 @@ Each requested page URL is one input partition, so a run of many pages is
 fetched in parallel by the executors rather than by the Spark driver.  Each
 page yields one attempt row shaped like a stored fetch attempt (``page_id``,
 ``request_url``, ``fetched_at``, ``http_status``, ``body``), so the usual page
-parsing and ingestion apply unchanged.  A failed fetch fails the task; Spark
-retries it and fails the job when the retries run out, so a page is never
-silently missing.
+parsing and ingestion apply unchanged.  A failed fetch yields a row too, with
+the status and text of the answer, or status 0 and the error if none came.
+
+Every read of the source fetches anew, so store its rows before using them.
 
 This module depends only on the standard library and PySpark; its code is
 shipped to the Python workers by value.
@@ -15,7 +16,10 @@ shipped to the Python workers by value.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
+import time
+import urllib.error
 import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -24,6 +28,10 @@ FORMAT_NAME = "complaint_feed_pages"
 ATTEMPT_SCHEMA = "page_id bigint, request_url string, fetched_at timestamp_ntz, http_status int, body string"
 
 
+NO_ANSWER = 0
+PAGES_PER_RUN = 1 << 22  # ids of one run start at its time in milliseconds times this
+
+
 class PagePartition(InputPartition):
     def __init__(self, page_id: int, url: str):
         super().__init__(page_id)
@@ -31,21 +39,37 @@ class PagePartition(InputPartition):
         self.url = url
 
 
+def fetch(url: str, timeout: float) -> tuple[int, str]:
+    """HTTP status and text of ``url``; gives up ``timeout`` seconds after the start."""
+    deadline, parts = time.monotonic() + timeout, []
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response:
+            while part := response.read1(1 << 16) if hasattr(response, "read1") else response.read(1 << 16):
+                parts.append(part)
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"no complete answer within {timeout:g} seconds")
+            return getattr(response, "status", None) or 200, b"".join(parts).decode("utf-8")
+    except urllib.error.HTTPError as error:
+        with error:
+            return error.code, error.read().decode("utf-8", "replace")
+    except (OSError, ValueError, http.client.HTTPException) as error:
+        return NO_ANSWER, f"{type(error).__name__}: {error}"
+
+
 class PageReader(DataSourceReader):
     def __init__(self, urls: list[str], timeout: float):
+        if len(urls) > PAGES_PER_RUN:
+            raise ValueError(f"one run can fetch at most {PAGES_PER_RUN} pages")
         self.urls = urls
         self.timeout = timeout
 
     def partitions(self):
-        return [PagePartition(i, url) for i, url in enumerate(self.urls)]
+        first = time.time_ns() // 1_000_000 * PAGES_PER_RUN  # no other run has these ids, and later runs have greater ones
+        return [PagePartition(first + i, url) for i, url in enumerate(self.urls)]
 
     def read(self, partition):
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
-            status = getattr(response, "status", None) or 200
-            body = response.read().decode("utf-8")
-        if status != 200:
-            raise OSError(f"page {partition.url} answered HTTP {status}")
+        status, body = fetch(partition.url, self.timeout)
         yield (partition.page_id, partition.url, fetched_at, status, body)
 
 

@@ -7,6 +7,7 @@ fields are read as NULL; every other value is returned exactly as stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,7 @@ from pyspark.sql import types as T
 
 from complaintlake.functions.columns import blank_to_null
 from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
-from complaintlake.storage import latest_version_path, next_version_path
-
-# A lookup is broadcast to every task only when it is known to be at most this
-# many rows; larger lookups are joined with a regular shuffle join.
-MAX_BROADCAST_LOOKUP_ROWS = 200_000
+from complaintlake.storage import TableState, publish, stage_path, table_state
 
 CSV_OPTIONS = {
     "header": True,
@@ -73,30 +70,25 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False, null_
 
 @dataclass(frozen=True)
 class CodeTable:
-    """A validated code-to-label lookup with a known number of rows."""
+    """A validated code-to-label lookup with a known number of rows.
+
+    It carries no broadcast hint: Spark broadcasts it if its size in bytes allows that.
+    """
 
     df: DataFrame
     rows: int
 
-    def join_side(self, max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-        """The lookup, marked for broadcast only when its size allows it."""
-        return F.broadcast(self.df) if self.rows <= max_broadcast_rows else self.df
 
-
-def code_table_from(
-    df: DataFrame, key: str, value: str, max_broadcast_rows: int = MAX_BROADCAST_LOOKUP_ROWS
-) -> CodeTable:
+def code_table_from(df: DataFrame, key: str, value: str) -> CodeTable:
     """Collapse a lookup to one row per code and validate it.
 
     Codes and labels are kept exactly as stored.  Lines repeated verbatim
     collapse to one; a code carrying two different labels raises ``ValueError``
     rather than picking one.
 
-    Validation is one job that fetches at most ``max_broadcast_rows + 1``
-    grouped codes.  The returned lookup stays a plan (read and grouped where it
-    is joined), which also tells the optimizer that codes are unique, so joins
-    whose label is not used are dropped.  It is broadcast only when the
-    validation saw at most ``max_broadcast_rows`` codes.
+    The returned lookup stays a plan (read and grouped where it is joined),
+    which also tells the optimizer that codes are unique, so joins whose label
+    is not used are dropped.
     """
     grouped = (
         df.select(F.col(key).alias("code"), F.col(value).alias("description"))
@@ -107,17 +99,11 @@ def code_table_from(
             F.countDistinct("description").alias("n_labels"),
         )
     )
-    head = grouped.limit(max_broadcast_rows + 1).collect()
-    if len(head) <= max_broadcast_rows:
-        rows = len(head)
-        bad = sorted(r["code"] for r in head if r["n_labels"] > 1)
-    else:
-        check = grouped.agg(F.count(F.lit(1)).alias("rows"), F.max("n_labels").alias("max_labels")).first()
-        rows = int(check["rows"])
-        bad = [] if check["max_labels"] <= 1 else [r["code"] for r in grouped.where("n_labels > 1").limit(10).collect()]
-    if bad:
-        raise ValueError(f"code table has codes with conflicting labels: {bad[:10]}")
-    return CodeTable(grouped.select("code", "description"), rows)
+    check = grouped.agg(F.count(F.lit(1)).alias("rows"), F.max("n_labels").alias("most_labels")).first()
+    if check["rows"] and check["most_labels"] > 1:
+        bad = sorted(r["code"] for r in grouped.where("n_labels > 1").limit(10).collect())
+        raise ValueError(f"code table has codes with conflicting labels: {bad}")
+    return CodeTable(grouped.select("code", "description"), check["rows"])
 
 
 def load_code_table(spark: SparkSession, path: str, key: str, value: str, fmt: str = "parquet") -> CodeTable:
@@ -144,42 +130,75 @@ def write_csv_snapshot(df: DataFrame, path: str) -> str:
     """Replace the headered CSV snapshot at ``path`` with the rows of ``df``.
 
     Values keep outer spaces, quotes, commas and line breaks; NULL is written as
-    an unquoted empty field.  The snapshot is written as a new version; readers
-    see only the latest finished one.  Returns the version folder.
+    an unquoted empty field.  Returns the snapshot's folder, which any CSV
+    reader can read.
     """
-    target = next_version_path(df.sparkSession, path)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
-    return target
+    staged = stage_path(path)
+    df.write.options(**CSV_OPTIONS).csv(staged)
+    publish(df.sparkSession, path, staged, TableState(df.schema, {}))
+    return path
 
 
 def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back the latest snapshot written by :func:`write_csv_snapshot`."""
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(_latest(spark, path))
-    )
+    """Read back the snapshot written by :func:`write_csv_snapshot`."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv([f"{path}/{name}" for name in _state(spark, path).files])
 
 
 def replace_table(df: DataFrame, path: str) -> str:
     """Full refresh: the table at ``path`` ends up holding exactly ``df``.
 
-    The rows are written as a new version folder; :func:`read_table` returns only
-    the latest finished version, so nothing from earlier writes is visible and
-    nothing is deleted.  Returns the version folder.
+    The folder then holds no file of earlier writes, so a plain Parquet read of it
+    gives exactly these rows too.  The old files are kept in its hidden folder
+    ``_replaced`` until somebody removes them.  Returns ``path``.
     """
-    target = next_version_path(df.sparkSession, path)
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    staged = stage_path(path)
+    df.write.parquet(staged)
+    publish(df.sparkSession, path, staged, TableState(df.schema, {}))
+    return path
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest version of a table written by :func:`replace_table`."""
-    return spark.read.parquet(_latest(spark, path))
+    """Read a table written by :func:`replace_table` or :func:`upsert_table`."""
+    return _read_files(spark, path, _state(spark, path))
 
 
-def _latest(spark: SparkSession, path: str) -> str:
-    latest = latest_version_path(spark, path)
-    if latest is None:
-        raise FileNotFoundError(f"no finished version of the table at {path}")
-    return latest
+def _read_files(spark: SparkSession, path: str, state: TableState) -> DataFrame:
+    if not state.files:
+        return spark.createDataFrame([], state.schema)
+    return spark.read.schema(state.schema).parquet(*(f"{path}/{name}" for name in state.files))
+
+
+def _state(spark: SparkSession, path: str) -> TableState:
+    state = table_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"there is no stored table at {path}")
+    return state
+
+
+def upsert_table(
+    rows: DataFrame, path: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 32
+) -> int:
+    """Merge ``rows`` into the table at ``path``, which is split into buckets by a hash of ``key``.
+
+    Only buckets that hold a key of ``rows`` are read and written again:
+    ``combine(old, rows)`` gives their new rows.  ``buckets`` counts for a new
+    table only; choose it so that one bucket is a fair amount of work for one
+    task.  ``rows`` is read twice, so it should be stored or cached.  Returns the
+    number of buckets written.
+    """
+    spark = rows.sparkSession
+    state = table_state(spark, path) or TableState(rows.schema, {}, buckets)
+    if state.buckets is None:
+        raise ValueError(f"the table at {path} is not split into buckets")
+    bucket = F.pmod(F.xxhash64(key), F.lit(state.buckets)).cast("int")
+    touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most one row for each bucket
+    if not touched and state.files:
+        return 0
+    kept = {name: b for name, b in state.files.items() if b not in touched}
+    old = _read_files(spark, path, TableState(state.schema, {n: b for n, b in state.files.items() if b in touched}))
+    merged = combine(old, rows).select(*state.schema.names)
+    staged = stage_path(path)
+    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(staged)
+    publish(spark, path, staged, TableState(state.schema, kept, state.buckets))
+    return len(touched)

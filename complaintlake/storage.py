@@ -7,9 +7,12 @@ given they use a fresh folder below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -41,12 +44,6 @@ def new_store(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/complaintlake/{job}-{uuid.uuid4().hex[:12]}"
 
 
-# Tables that jobs replace are kept as versions: every write goes to a new folder
-# ``v=<n>-<id>`` and readers use the highest version whose write finished (it holds
-# Spark's ``_SUCCESS`` marker).  Replacing a table therefore never deletes files, and
-# a write stopped half way leaves the previous version in place.
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,6 +56,98 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hadoop_path, _ = _fs(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+# A stored table is a folder that holds exactly the files of its current rows, so any Parquet reader
+# can read it.  The newest file in ``_manifests`` names them; it decides what the table holds, also
+# while files are moved.  New rows are written to a hidden folder, moved in and named in a new
+# manifest; then the files they replace are moved to ``_replaced``.  A write stopped half way leaves
+# the table as it was.  One job at a time may write a table.
+
+NO_BUCKET = -1
+
+
+@dataclass(frozen=True)
+class TableState:
+    """Schema and current files of a stored table; ``files`` maps each name to its bucket."""
+
+    schema: T.StructType
+    files: dict[str, int]
+    buckets: int | None = None
+
+
+def _manifests(spark: SparkSession, table: str) -> list[str]:
+    fs, folder, _ = _fs(spark, f"{table}/_manifests")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n for n in names if n.endswith(".json") and not n.startswith("."))
+
+
+def table_state(spark: SparkSession, table: str) -> TableState | None:
+    """What the stored table holds now, or None if it was never written."""
+    names = _manifests(spark, table)
+    if not names:
+        return None
+    fs, path, jvm = _fs(spark, f"{table}/_manifests/{names[-1]}")
+    stream = fs.open(path)
+    try:
+        stated = json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+    return TableState(T.StructType.fromJson(stated["schema"]), stated["files"], stated["buckets"])
+
+
+def stage_path(table: str) -> str:
+    """A new hidden folder of ``table`` for rows that :func:`publish` will move in."""
+    return f"{table}/_staged-{uuid.uuid4().hex[:12]}"
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def publish(spark: SparkSession, table: str, staged: str, state: TableState) -> None:
+    """Make the files in ``staged`` and those of ``state`` the table's current ones.
+
+    ``staged`` holds files, or folders ``bucket=<n>`` of files; it is removed afterwards.
+    """
+    fs, root, jvm = _fs(spark, table)
+    path = jvm.org.apache.hadoop.fs.Path
+    files = dict(state.files)
+
+    def move_in(folder, bucket: int) -> None:
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                move_in(status.getPath(), int(name.split("=")[1]))
+            elif status.isFile() and not name.startswith(("_", ".")):
+                name = name if bucket == NO_BUCKET else f"bucket-{bucket:05d}-{name}"
+                _move(fs, status.getPath(), path(root, name))
+                files[name] = bucket
+
+    move_in(path(staged), NO_BUCKET)
+    folder, names = path(root, "_manifests"), _manifests(spark, table)
+    fs.mkdirs(folder)
+    unfinished = path(folder, f".{uuid.uuid4().hex}")
+    out = fs.create(unfinished)
+    out.write(json.dumps({"schema": state.schema.jsonValue(), "buckets": state.buckets, "files": files}).encode())
+    out.close()
+    number = int(names[-1].split(".")[0]) + 1 if names else 1
+    _move(fs, unfinished, path(folder, f"{number:012d}.json"))
+
+    replaced = path(root, "_replaced")
+    fs.mkdirs(replaced)
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")) and name not in files:
+            _move(fs, status.getPath(), path(replaced, name))
+    fs.delete(path(staged), True)
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, bool]]:
     """(name, finished) of the sub-folders of ``path`` whose name starts with ``prefix``."""
     fs, folder, jvm = _fs(spark, path)
@@ -72,24 +161,6 @@ def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, bo
     return out
 
 
-def _version_number(name: str) -> int:
-    return int(name[2:].split("-", 1)[0])
-
-
-def next_version_path(spark: SparkSession, table: str) -> str:
-    """A new, unused folder for the next version of ``table``."""
-    numbers = [_version_number(name) for name, _ in _children(spark, table, "v=")]
-    return f"{table}/v={max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    """Folder of the highest finished version of ``table``, or None."""
-    finished = [name for name, done in _children(spark, table, "v=") if done]
-    if not finished:
-        return None
-    return f"{table}/{max(finished, key=lambda n: (_version_number(n), n))}"
-
-
 def new_attempt_path(folder: str, tag: str) -> str:
     """A new, unused folder for one attempt at writing the part ``tag`` of a table."""
     return f"{folder}/{tag}-{uuid.uuid4().hex[:8]}"

@@ -8,11 +8,11 @@ failure is counted once and nothing is deleted:
 
 - typed rows go to a Parquet file sink, whose commit log makes appends
   exactly-once;
-- the latest version per complaint is a streaming aggregate (state kept per
-  complaint, so a late, older version never wins); each batch writes the keys
-  it touched;
+- each batch of complaint versions is merged into the current-state table, where a
+  late, older version never wins; only the buckets it touches are written, and
+  merging a batch twice changes nothing;
 - monthly counts are a complete-mode aggregate (one row per month, a bounded
-  table) written as a new table version per batch;
+  table) that replaces the stored table with every batch;
 - feed pages are parsed per batch; the latest successful attempt of each URL
   is resolved when the table is read.
 """
@@ -26,12 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from complaintlake.functions.columns import report_month
 from complaintlake.operators.cleaning import transform_complaints
 from complaintlake.operators.enrich import enrich_complaints
-from complaintlake.storage import finished_attempt_paths, latest_version_path, new_attempt_path, next_version_path
-from complaintlake.schemas import RAW_COLUMNS
+from complaintlake.operators.versions import current_complaints
+from complaintlake.storage import finished_attempt_paths, new_attempt_path, table_state
+from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
 from complaintlake.sources.feed_pages import classify_feed_records, failed_attempts, page_records
-from complaintlake.sources.tables import CodeTable
-
-_VALUES = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
+from complaintlake.sources.tables import CodeTable, read_table, replace_table, upsert_table
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -58,31 +57,21 @@ def start_transform_stream(
 
 def start_current_stream(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest version of every complaint while versions arrive in any order."""
-    latest = (
-        raw_stream.where(F.col("complaint_number").isNotNull())
-        .groupBy("complaint_number")
-        .agg(F.max(F.struct("dobrundate", *_VALUES)).alias("__v"))
-        .select("complaint_number", *[F.col(f"__v.{c}").alias(c) for c in ["dobrundate", *_VALUES]])
-    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = new_attempt_path(table, f"batch_id={batch_id:012d}")
-        batch.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(target)
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = current_complaints(batch).persist()
+        upsert_table(latest, table, "complaint_number", lambda old, new: current_complaints(old.unionByName(new)))
+        latest.unpersist()
 
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     return _start(writer, available_now)
 
 
 def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current state from the per-batch updates: the greatest version per complaint."""
-    paths = finished_attempt_paths(spark, table, "batch_id=")
-    if not paths:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS))
-    updates = spark.read.parquet(*paths)
-    best = updates.groupBy("complaint_number").agg(F.max(F.struct("dobrundate", *_VALUES)).alias("__v"))
-    return best.select("complaint_number", *[F.col(f"__v.{c}").alias(c) for c in ["dobrundate", *_VALUES]]).select(
-        *RAW_COLUMNS
-    )
+    """The current row of every complaint that has arrived."""
+    if table_state(spark, table) is None:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return read_table(spark, table)
 
 
 def start_monthly_counts_stream(
@@ -98,7 +87,7 @@ def start_monthly_counts_stream(
     counts = typed.groupBy(report_month("report_date").alias("month")).agg(F.count(F.lit(1)).alias("total"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("errorifexists").parquet(next_version_path(batch.sparkSession, table))
+        replace_table(batch.coalesce(1), table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)
@@ -106,10 +95,9 @@ def start_monthly_counts_stream(
 
 def read_monthly_counts(spark: SparkSession, table: str) -> DataFrame:
     """The counts written by the latest completed batch."""
-    latest = latest_version_path(spark, table)
-    if latest is None:
+    if table_state(spark, table) is None:
         return spark.createDataFrame([], "month date, total bigint")
-    return spark.read.parquet(latest).orderBy("month")
+    return read_table(spark, table).orderBy("month")
 
 
 def start_pages_stream(pages_stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -3,7 +3,7 @@
 import pytest
 
 from complaintlake import jobs
-from complaintlake.operators import versions_sql
+from complaintlake.operators import buildings_sql, versions_sql
 from complaintlake.plans import reports_sql, stages_sql
 from complaintlake.streaming import streams_sql
 from helpers import duckdb_rows, same_rows, spark_rows
@@ -13,7 +13,7 @@ APPROXIMATE = {"approx_distinct_buildings_by_zip", "approx_distinct_complaints_b
 
 def _cases():
     seen = {}
-    for module in (stages_sql, reports_sql, versions_sql, streams_sql):
+    for module in (stages_sql, reports_sql, versions_sql, buildings_sql, streams_sql):
         for name in dir(module):
             if name.endswith("_SQL") and name[:-4].lower() not in seen:
                 seen[name[:-4].lower()] = getattr(module, name)

@@ -52,7 +52,8 @@ def test_replace_table_keeps_only_the_last_write(spark, scratch):
     path = f"{scratch}/table"
     io.replace_table(spark.range(5).toDF("id"), path)
     io.replace_table(spark.range(3).toDF("id"), path)
-    assert sorted(r["id"] for r in io.read_table(spark, path).collect()) == [0, 1, 2]
+    for rows in (io.read_table(spark, path), spark.read.parquet(path)):
+        assert sorted(r["id"] for r in rows.collect()) == [0, 1, 2]
 
 
 def test_csv_snapshot_round_trip_is_lossless(spark, scratch):

@@ -84,10 +84,11 @@ def test_splitter_matches_plain_reader(body):
     assert any(r["problem"] == "unclosed_quote" for r in records) == cut
 
 
-def test_splitter_flags_stray_quote_but_keeps_later_lines():
-    header, records = split_csv_records('a,b\n12"A,3\n4,5')
-    assert [r["problem"] for r in records] == ["bad_quoting", None]
-    assert records[1]["fields"] == ["4", "5"]
+def test_inner_quotes_and_lone_carriage_returns_are_kept():
+    header, records = split_csv_records('a,b\n12" PIPE ST,3\r\nx\ry,"4"\n"say ""hi""",\r\n5,"cut ""off""\n6,7')
+    assert header == ["a", "b"]
+    assert [r["fields"] for r in records] == [['12" PIPE ST', "3"], ["x\ry", "4"], ['say "hi"', None], None]
+    assert records[3]["problem"] == "unclosed_quote" and records[3]["text"] == '5,"cut ""off""\n6,7'
 
 
 def pages_frame(spark, rows):
@@ -169,6 +170,26 @@ def test_http_source_reads_file_pages_and_fails_on_a_missing_one(spark, medium_t
     rows = feed_pages.read_http_csv(spark, urls).collect()
     expected = sum(len(plain_rows(b)) for (b,) in bodies)
     assert len(rows) == expected and expected > 0
-    assert {r["page_id"] for r in rows} <= {0, 1}
-    with pytest.raises(Exception):
+    assert len({r["page_id"] for r in rows}) == 2
+    with pytest.raises(Exception, match="fetching failed"):
         feed_pages.read_http_csv(spark, urls + ["file://" + os.path.join(scratch, "missing.csv")]).collect()
+
+
+def test_every_page_is_reported_with_what_it_yielded(spark):
+    good = dict.fromkeys(RAW_COLUMNS, "") | {"complaint_number": "1", "dobrundate": "20260702000000"}
+    line = lambda **values: ",".join((good | values)[c] for c in RAW_COLUMNS)
+    lines = [HEADER, line(), line(), line(date_entered="2026-07-02"), "", "short,line", line() + ",extra", 'cut,"off']
+    day = lambda n: dt.datetime(2026, 7, n)
+    pages = pages_frame(
+        spark,
+        [
+            (1, "mixed", day(1), 200, HEADER),
+            (2, "mixed", day(2), 200, "\r\n".join(lines)),
+            (3, "mixed", day(3), 500, "busy"),
+            (4, "never", day(1), 429, None),
+            (5, "never", day(4), 200, None),
+            (6, "empty", day(5), 200, HEADER + "\n"),
+        ],
+    )
+    got = {tuple(r) for r in feed_pages.page_outcomes(pages).collect()}
+    assert got == {("mixed", 3, 1, day(3), 2, 3, 2, 3), ("never", 2, 2, day(4), None, 0, 0, 0), ("empty", 1, 0, day(5), 6, 0, 0, 0)}

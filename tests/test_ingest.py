@@ -1,9 +1,11 @@
 """Batch ingestion of feed pages: commit ledger, reruns and superseding retries."""
 
 import datetime as dt
+import os
 
 from complaintlake.plans import ingest
-from complaintlake.schemas import RAW_COLUMNS
+from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from complaintlake.sources.tables import read_table
 from helpers import same_rows, spark_rows
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -58,19 +60,33 @@ def test_uncommitted_run_leaves_nothing_visible(spark, scratch):
     assert [r["complaint_number"] for r in ingest.landed_feed_rows(spark, scratch).collect()] == ["1"]
 
 
-def test_merge_into_current_is_versioned_and_idempotent(spark, scratch):
+def _current(spark, **stamps):
+    """Made-up current rows: complaint number to stamp."""
+    rows = [tuple({"complaint_number": n, "dobrundate": d}.get(c) for c in RAW_COLUMNS) for n, d in stamps.items()]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_merge_writes_only_buckets_that_changed(spark, scratch):
     t = dt.datetime(2026, 7, 1)
-    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-    base = spark.createDataFrame([tuple("1" if c == "complaint_number" else ("20260101000000" if c == "dobrundate" else None) for c in RAW_COLUMNS)], schema)
-    pages = pages_frame(spark, [(1, "u1", t, 200, page({"complaint_number": "1"})), (2, "u2", t, 200, page({"complaint_number": "2"}))])
+    published = _current(spark, **{str(n): "20260101000000" for n in range(200)})
+    pages = pages_frame(spark, [(1, "u1", t, 200, page({"complaint_number": "7"})), (2, "u2", t, 200, page({"complaint_number": "new"}))])
     ingest.ingest_feed_pages_run(spark, pages, f"{scratch}/ingest")
-    incoming = ingest.landed_feed_rows(spark, f"{scratch}/ingest")
-    first = ingest.merge_into_current(spark, incoming, f"{scratch}/current", base=base)
-    second = ingest.merge_into_current(spark, incoming, f"{scratch}/current")
-    assert first != second and ingest.latest_version_path(spark, f"{scratch}/current") == second
-    a, b = spark_rows(spark.read.parquet(first)), spark_rows(spark.read.parquet(second))
-    assert same_rows(a, b)[0]
-    assert sorted((r[0], r[14]) for r in a) == [("1", "20260702000000"), ("2", "20260702000000")]
+    incoming, table = ingest.landed_feed_rows(spark, f"{scratch}/ingest"), f"{scratch}/current"
+    assert ingest.merge_into_current(spark, published, incoming.limit(0), table) == 32
+    before = {name for name in os.listdir(table) if name.startswith("bucket")}
+    assert 1 <= ingest.merge_into_current(spark, published, incoming, table) <= 2
+    after = {name for name in os.listdir(table) if name.startswith("bucket")}
+    assert len(before - after) <= 2
+    assert ingest.merge_into_current(spark, published, incoming, table) == 0
+    # a plain read of the folder gives the current rows and nothing else
+    stamps = {r["complaint_number"]: r["dobrundate"] for r in spark.read.parquet(table).collect()}
+    assert stamps == {str(n): "20260101000000" for n in range(200)} | {"7": "20260702000000", "new": "20260702000000"}
+
+    # complaints published after the first merge join the table; older versions of known ones don't
+    grown = _current(spark, **{"7": "20260101000000", "late": "20260103000000"})
+    ingest.merge_into_current(spark, grown, incoming, table)
+    merged = {r["complaint_number"]: r["dobrundate"] for r in read_table(spark, table).collect()}
+    assert merged == stamps | {"late": "20260103000000"}
 
 
 def test_quarantined_lines_are_kept_with_reason(spark, scratch):
@@ -109,3 +125,50 @@ def test_merge_job_matches_brute_force(spark, small_tables):
     got = spark_rows(jobs.merge_feed_into_current(spark, small_tables))
     ok, diff = same_rows(got, expected)
     assert ok, diff
+
+
+def _address(folder, name, text):
+    path = os.path.join(folder, name)
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write(text)
+    return "file://" + path
+
+
+def test_a_page_fetched_again_replaces_its_rows(spark, scratch):
+    first = _address(scratch, "a", page({"complaint_number": "1"})), _address(scratch, "b", page({"complaint_number": "2"}))
+    missing = f"file://{scratch}/missing"
+    landed = lambda: sorted(r["complaint_number"] for r in ingest.landed_feed_rows(spark, f"{scratch}/store").collect())
+    ingest.fetch_and_ingest(spark, [*first, first[0], missing], f"{scratch}/store")
+    assert landed() == ["1", "2"]
+    _address(scratch, "a", page({"complaint_number": "3"}) + "\n" + page({"complaint_number": "4"}).split("\n")[1] + "\nbroken")
+    ingest.fetch_and_ingest(spark, [first[0], missing], f"{scratch}/store")
+    assert landed() == ["2", "3", "4"]
+    assert [r["reason"] for r in ingest.quarantined_lines(spark, f"{scratch}/store").collect()] == ["field_count"]
+    failed = spark.read.parquet(f"{scratch}/store/failed_attempts").collect()
+    assert [(r["request_url"], r["http_status"]) for r in failed] == [(missing, 0)] * 2
+    assert all("missing" in r["error_text"] for r in failed) and len({r["page_id"] for r in failed}) == 2
+
+
+def test_the_feed_and_code_tables_may_be_csv_files(spark, small_tables, scratch):
+    from complaintlake import jobs
+    from complaintlake.plans import refresh
+    from complaintlake.plans.reports import DASHBOARD_REPORTS
+
+    expected = spark_rows(jobs.run_feed_to_reports(spark, small_tables, f"{scratch}/store"))
+    again = spark_rows(jobs.run_feed_to_reports(spark, small_tables, f"{scratch}/store"))
+    assert same_rows(again, expected)[0]  # the pages are landed already
+    run = refresh.current_run(spark, f"{scratch}/store")
+    shapes = {r["stage"]: r["n_rows"] for r in read_table(spark, run.stage_shapes_path).collect()}
+    pages = ingest.landed_feed_rows(spark, f"{scratch}/store/landing").count()
+    assert pages and shapes["raw"] == spark.read.parquet(f"{small_tables}/complaints_raw.parquet").count() + pages
+    assert shapes["clean"] == len(expected)
+    for name in DASHBOARD_REPORTS:
+        assert spark.read.parquet(run.report_path(name)).count()
+
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name in ("complaints_raw", "category_codes", "disposition_codes"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.options(**options).csv(f"{scratch}/csv/{name}.csv")
+    os.symlink(f"{small_tables}/feed_pages.parquet", f"{scratch}/csv/feed_pages.parquet")
+    from_csv = spark_rows(jobs.run_feed_to_reports(spark, f"{scratch}/csv", f"{scratch}/csv-store", fmt="csv"))
+    ok, diff = same_rows(from_csv, expected)
+    assert ok, diff

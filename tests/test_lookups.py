@@ -51,19 +51,21 @@ def test_disposition_lookup(spark):
     ]
 
 
-def test_lookup_join_is_broadcast(spark):
-    table = codes(spark, [("1A", "Known")])
+def test_lookup_is_broadcast_only_while_its_size_allows(spark, scratch):
+    spark.createDataFrame([("1A", "Known")], "code string, label string").write.parquet(f"{scratch}/codes")
     raw = raw_frame(spark, complaint_number=["1"], complaint_category=["1A"])
-    plan = enrich.attach_category_description(raw, table)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-
-
-def test_oversized_lookup_is_not_broadcast(spark):
-    table = code_table_from(spark.createDataFrame([("a", "x"), ("b", "y")], "k string, v string"), "k", "v", 1)
-    assert table.rows == 2
-    raw = raw_frame(spark, complaint_number=["1"], complaint_category=["a"])
-    joined = enrich.attach_code_label(raw, table, "complaint_category", "label")
-    assert [r["label"] for r in joined.collect()] == ["x"]
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    for most_bytes, broadcast in ((usual, True), ("100", False)):
+        spark.conf.set(setting, most_bytes)
+        try:
+            table = code_table_from(spark.read.parquet(f"{scratch}/codes"), "code", "label")
+            joined = enrich.attach_category_description(raw, table)
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == broadcast
+            assert [r["complaint_description"] for r in joined.collect()] == ["Known"]
+        finally:
+            spark.conf.set(setting, usual)
 
 
 def test_borough_and_population(spark):

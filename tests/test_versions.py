@@ -3,7 +3,10 @@
 import datetime as dt
 
 from complaintlake.operators import versions
-from complaintlake.schemas import RAW_COLUMNS
+from complaintlake.plans.ingest import merge_into_current
+from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
+from complaintlake.sources.tables import read_table
+from complaintlake.streaming.jobs import read_current_table, start_current_stream
 
 SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 
@@ -120,3 +123,38 @@ def test_feed_run_summary_first_seen_sums_to_complaints(spark, small_tables):
     total_first = summary.agg({"first_seen": "sum"}).first()[0]
     assert total_first == df.where("complaint_number IS NOT NULL").select("complaint_number").distinct().count()
     assert summary.agg({"n_rows": "sum"}).first()[0] == df.count()
+
+
+def test_dates_settle_which_of_two_rows_with_one_stamp_is_current(spark, scratch):
+    stamp = {"complaint_number": "1", "dobrundate": "20240105000000", "date_entered": "1/2/2024"}
+    open_row, inspected = stamp | {"status": "CLOSED", "unit": "Z"}, stamp | {"status": "ACTIVE", "inspection_date": "1/3/2024"}
+    earlier = inspected | {"date_entered": "1/1/2024", "status": "X"}
+    feed = raw(spark, [open_row, inspected, earlier])
+    picked = tuple(inspected.get(c) for c in RAW_COLUMNS)
+    assert [tuple(r) for r in versions.current_complaints(feed).collect()] == [picked]
+    assert [tuple(r) for r in versions.complaints_as_of(feed, "2024-12-31").collect()] == [picked]
+    assert versions.pending_backlog(versions.current_dates(feed)).count() == 0
+    assert [r["open"] for r in versions.backlog_by_run_date(feed).collect()] == [0]
+    no_pages = feed.limit(0).selectExpr("*", "cast(null as timestamp_ntz) fetched_at", "0L page_id")
+    merge_into_current(spark, versions.current_complaints(feed), no_pages, f"{scratch}/merged")
+    assert [tuple(r) for r in read_table(spark, f"{scratch}/merged").collect()] == [picked]
+    for i, part in enumerate([inspected, open_row, earlier]):
+        raw(spark, [part]).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(f"{scratch}/in/part=*")
+        start_current_stream(stream, f"{scratch}/streamed", f"{scratch}/progress").awaitTermination()
+    assert [tuple(r) for r in read_current_table(spark, f"{scratch}/streamed").collect()] == [picked]
+
+
+def test_history_folds_equal_versions_into_periods(spark):
+    version = lambda day, status, **values: {"complaint_number": "1", "dobrundate": f"2024010{day}000000", "status": status, **values}
+    rows = [version(1, "ACTIVE"), version(2, "ACTIVE"), version(2, "ACTIVE"), version(3, None), version(4, "ACTIVE"), version(5, "ACTIVE", unit="Q")]
+    rows += [version(5, "ACTIVE"), {"status": "no number", "dobrundate": "20240101000000"}, version(1, "ACTIVE") | {"complaint_number": "2"}]
+    got = {(r.complaint_number, r.status, r.unit, r.valid_from, r.valid_to) for r in versions.complaint_history(raw(spark, rows)).collect()}
+    day = lambda n: f"2024010{n}000000"
+    assert got == {
+        ("1", "ACTIVE", None, day(1), day(3)),
+        ("1", None, None, day(3), day(4)),
+        ("1", "ACTIVE", None, day(4), day(5)),
+        ("1", "ACTIVE", "Q", day(5), None),
+        ("2", "ACTIVE", None, day(1), None),
+    }
