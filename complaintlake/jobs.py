@@ -567,6 +567,21 @@ def complaint_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return buildings.complaint_surges(ComplaintTables(spark, tables_dir).current)
 
 
+def assign_missing_buildings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints without a usable building id, with the building others name at their address."""
+    return buildings.assign_missing_buildings(ComplaintTables(spark, tables_dir).current)
+
+
+def missed_violations(spark: SparkSession, tables_dir: str, within_days: int = 90) -> DataFrame:
+    """Inspections without a finding that another one at the same building contradicts soon after."""
+    return buildings.missed_violations(ComplaintTables(spark, tables_dir).current, within_days)
+
+
+def inspection_waiting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per borough, the share of complaints still uninspected after each number of days."""
+    return versions.inspection_waiting_curve(ComplaintTables(spark, tables_dir).raw)
+
+
 def repeat_buildings(spark, tables_dir, clean_table=None):
     """Buildings with clean complaints in several calendar years, with the count of each year."""
     return buildings.repeat_buildings(_clean(spark, tables_dir, clean_table))
@@ -599,6 +614,12 @@ def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_code_report(t.raw, t.categories, t.dispositions)
 
 
+def profile_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of every column of the landed feed and of the fetched pages."""
+    t = ComplaintTables(spark, tables_dir)
+    return quality.profile_feed({"landed": t.raw, "fetched": pages_io.read_feed_pages(t.pages)})
+
+
 # ---------------------------------------------------------------- feed ingestion
 
 

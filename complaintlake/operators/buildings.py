@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlake.functions.columns import parse_us_date, report_month, report_year, zip5
+from complaintlake.functions.columns import classify_action, parse_us_date, report_month, report_year, zip5
 
 UNKNOWN_BUILDING = "3000000"  # placeholder id of complaints whose building is not known
 BASE_MONTHS = 12
@@ -113,3 +113,51 @@ def repeat_buildings(clean: DataFrame) -> DataFrame:
     whole = Window.partitionBy("bin")
     years = years.withColumns({"first_year": F.min("year").over(whole), "last_year": F.max("year").over(whole)})
     return years.where(F.col("first_year") < F.col("last_year"))
+
+
+def assign_missing_buildings(current: DataFrame) -> DataFrame:
+    """Complaints without a usable building id, with the building that others name at their address.
+
+    ``candidates`` counts the buildings named together with the same address and
+    postal code; ``bin`` is set if there is just one.
+    """
+    located = current.select("complaint_number", "bin", usual_address().alias("address"), zip5("zip_code").alias("zip"))
+    found = at_known_building(located).groupBy("address", "zip").agg(F.countDistinct("bin").alias("n"), F.min("bin").alias("named"))
+    unplaced = located.where(F.col("bin").isNull() | (F.col("bin") == UNKNOWN_BUILDING))
+    return unplaced.drop("bin").join(found, ["address", "zip"], "left").select(
+        "complaint_number",
+        "address",
+        "zip",
+        F.coalesce("n", F.lit(0)).alias("candidates"),
+        F.when(F.col("n") == 1, F.col("named")).alias("bin"),
+    )
+
+
+def missed_violations(current: DataFrame, within_days: int = 90) -> DataFrame:
+    """Inspections without a finding that another one at the same building contradicts soon after.
+
+    For each, the earliest violation 1 to ``within_days`` days later.  The window runs
+    over one row per building and day.
+    """
+    inspected = at_known_building(current).where(F.col("disposition_code").isNotNull() & F.col("inspection_date").isNotNull())
+    inspected = inspected.select(
+        "complaint_number",
+        "bin",
+        "complaint_category",
+        parse_us_date("inspection_date").alias("inspected"),
+        classify_action("disposition_code").alias("action"),
+    )
+    violation = F.when(F.col("action") == "Violation", F.struct("complaint_number", "complaint_category"))
+    days = inspected.groupBy("bin", "inspected").agg(F.min(violation).alias("violation"))
+    later = Window.partitionBy("bin").orderBy(F.unix_date("inspected")).rangeBetween(1, within_days)
+    following = F.min(F.when(F.col("violation").isNotNull(), F.struct("inspected", "violation"))).over(later)
+    days = days.select("bin", "inspected", following.alias("next")).where(F.col("next").isNotNull())
+    return inspected.where(F.col("action") == "No Violation").join(days, ["bin", "inspected"]).select(
+        "complaint_number",
+        "bin",
+        "complaint_category",
+        "inspected",
+        F.col("next.violation.complaint_number").alias("next_complaint"),
+        F.col("next.violation.complaint_category").alias("next_category"),
+        F.datediff("next.inspected", "inspected").cast("long").alias("days_after"),
+    )

@@ -199,3 +199,27 @@ def pending_backlog(current: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pending"), F.min("entered").alias("oldest_entry"))
         .orderBy(F.col("borough").asc_nulls_last())
     )
+
+
+def inspection_waiting_curve(raw: DataFrame) -> DataFrame:
+    """Per borough and number of days, the share of complaints still waiting for an inspection.
+
+    This is the Kaplan-Meier estimate: complaints without an inspection count as
+    waiting until the latest run date of the feed.  Complaints that were inspected
+    before they were entered are ignored.
+    """
+    last_run = raw.select(F.max(parse_run_date("dobrundate"))).scalar()
+    entered, inspected = parse_us_date("date_entered"), parse_us_date("inspection_date")
+    waits = current_dates(raw).where(F.col("date_entered").isNotNull()).select(
+        borough_of("complaint_number").alias("borough"),
+        F.datediff(F.coalesce(inspected, last_run), entered).cast("long").alias("days"),
+        F.col("inspection_date").isNotNull().alias("was_inspected"),
+    )
+    days = waits.where("days >= 0").groupBy("borough", "days").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("was_inspected").alias("inspected")
+    )
+    longest_first = Window.partitionBy("borough").orderBy(F.desc("days"))
+    curve = days.withColumn("at_risk", F.sum("n").over(longest_first)).where("inspected > 0")
+    so_far = Window.partitionBy("borough").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    waiting = F.product(1 - F.col("inspected") / F.col("at_risk")).over(so_far)
+    return curve.select("borough", "days", "at_risk", "inspected", waiting.alias("still_waiting"))

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
-from complaintlake.operators import buildings
+import pytest
+
+from complaintlake.operators import buildings, versions
+from complaintlake.operators.quality import profile_feed
 from complaintlake.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -80,3 +83,61 @@ def test_repeat_buildings_need_two_years(spark):
     rows = [tuple({"bin": b, "report_date": dt.date(y, 5, 1)}.get(c) for c in CLEAN_SCHEMA.names) for b, y in dates]
     got = {tuple(r) for r in buildings.repeat_buildings(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()}
     assert got == {("1", 2019, 2, 2019, 2021), ("1", 2021, 1, 2019, 2021)}
+
+
+def test_missing_buildings_are_found_by_address(spark):
+    at = lambda number, building, address="1 a  st", code="10001": {
+        "complaint_number": number, "bin": building, "zip_code": code,
+        "house_number": address and address.split(" ", 1)[0], "house_street": address and address.split(" ", 1)[1],
+    }
+    rows = [
+        at("1", "7", "1 A ST"), at("2", "7", "1 A ST", "10001-5"), at("3", "8", "2 B ST"), at("4", "9", "2 B ST"), at("5", "5", None),
+        at("11", None), at("12", "3000000", "2 b st"), at("13", None, "1 A ST", "10002"), at("14", None, None), at("15", None, "1 A ST", None),
+    ]
+    got = {tuple(r) for r in buildings.assign_missing_buildings(complaints(spark, *rows)).collect()}
+    assert got == {
+        ("11", "1 A ST", "10001", 1, "7"), ("12", "2 B ST", "10001", 2, None), ("13", "1 A ST", "10002", 0, None),
+        ("14", None, "10001", 0, None), ("15", "1 A ST", None, 0, None),
+    }
+
+
+def test_violations_soon_after_an_inspection_without_one(spark):
+    found = lambda number, day, code, building="1", category="05": {
+        "complaint_number": number, "inspection_date": day, "disposition_code": code, "bin": building, "complaint_category": category
+    }
+    rows = [
+        found("1", "1/1/2024", "I2"), found("2", "1/1/2024", "A1"), found("3", "1/2/2024", "XX"),
+        found("5", "3/31/2024", "A1", category=None), found("4", "3/31/2024", "A2", category="06"), found("6", "4/1/2024", "A1"),
+        found("7", "4/1/2024", "I2"), found("8", "12/31/2023", "I2", "2"), found("9", "3/31/2024", "A1", "2"),
+        found("10", "1/1/2024", "I2", "3000000"), found("11", "1/2/2024", "A1", "3000000"), found("12", "1/2/2024", None),
+    ]
+    got = {tuple(r) for r in buildings.missed_violations(complaints(spark, *rows)).collect()}
+    assert got == {("1", "1", "05", dt.date(2024, 1, 1), "4", "06", 90)}
+
+
+def test_waiting_curve_counts_pending_complaints(spark):
+    filed = lambda number, entered, inspected=None: {
+        "complaint_number": number, "date_entered": entered, "inspection_date": inspected, "dobrundate": "20240111000000"
+    }
+    rows = [filed("11", "1/1/2024", "1/1/2024"), filed("12", "1/1/2024", "1/3/2024"), filed("13", "1/8/2024"), filed("14", "1/1/2024", "1/6/2024")]
+    rows += [filed("15", "1/5/2024", "1/4/2024"), filed("91", "1/1/2024", "1/11/2024"), filed("16", None)]
+    got = [tuple(r) for r in versions.inspection_waiting_curve(complaints(spark, *rows)).orderBy("borough", "days").collect()]
+    expected = [(None, 10, 1, 1, 0.0), ("Manhattan", 0, 4, 1, 3 / 4), ("Manhattan", 2, 3, 1, 1 / 2), ("Manhattan", 5, 1, 1, 0.0)]
+    assert [r[:4] for r in got] == [r[:4] for r in expected]
+    assert [r[4] for r in got] == pytest.approx([r[4] for r in expected])
+
+
+def test_profile_counts_values_that_break_their_form(spark):
+    rows = [
+        {"complaint_number": "1", "community_board": "101", "date_entered": "1/2/2024", "status": "B"},
+        {"complaint_number": "1", "community_board": "101\n", "date_entered": "2024-01-02", "status": "A"},
+        {"complaint_number": "9", "community_board": "601", "date_entered": "2/30/2024", "dobrundate": "20241301"},
+    ]
+    got = {(r.source, r.column_name): tuple(r)[2:] for r in profile_feed({"a": complaints(spark, *rows), "b": complaints(spark)}).collect()}
+    assert len(got) == 30
+    assert got["a", "complaint_number"] == (3, 0, 2, "1", 2, 1)
+    assert got["a", "community_board"] == (3, 0, 3, "101", 1, 2)
+    assert got["a", "date_entered"] == (3, 0, 3, "1/2/2024", 1, 2)
+    assert got["a", "dobrundate"] == (1, 2, 1, "20241301", 1, 1)
+    assert got["a", "status"] == (2, 1, 2, "A", 1, 0)
+    assert got["a", "unit"] == (0, 3, 0, None, 0, 0) and got["b", "unit"] == (0, 0, 0, None, 0, 0)
