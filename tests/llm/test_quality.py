@@ -3,7 +3,7 @@ import random
 import numpy as np
 from rows import TEXTS, documents
 
-from complaintlake.llm.quality import fit_quality, score_quality
+from complaintlake.llm.quality import NEIGHBOURS, NeighbourVote, fit_quality, score_quality, text_features
 
 
 def _labelled():
@@ -32,3 +32,15 @@ def test_held_out_documents_are_told_apart(spark):
     odd = score_quality(documents(spark, TEXTS), fit_quality(docs, labels)).collect()
     assert len(odd) == len(TEXTS) and all(0 <= r.score <= 1 for r in odd)
     assert score_quality(documents(spark, []), fit_quality(docs, labels)).count() == 0
+
+
+def test_scores_equal_a_plain_vote_of_the_nearest_neighbours():
+    rows = _labelled()[:200]
+    features = np.stack([text_features(t) for t, _ in rows])
+    labels = np.array([q for _, q in rows])
+    model = NeighbourVote(features[:150], labels[:150])
+    for row, score in zip(features[150:], model.scores(features[150:])):
+        place = (row * model.weights) @ model.basis
+        similar = sorted(((place @ v / np.linalg.norm(place), q) for v, q in zip(model.vectors, labels)), reverse=True)[:NEIGHBOURS]
+        weights = [max(cosine, 0) ** 8 for cosine, _ in similar]
+        assert abs(score - np.dot(weights, [q for _, q in similar]) / sum(weights)) < 1e-4
