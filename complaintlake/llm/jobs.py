@@ -53,7 +53,7 @@ def find_benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licence notices of every document."""
-    return scan_licenses(_table(spark, tables, "documents"))
+    return scan_licenses(_table(spark, tables, "documents")).drop("places")
 
 
 def encode_corpus(spark: SparkSession, tables: str) -> DataFrame:
