@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from complaintlake.functions import columns as C
-from complaintlake.operators import buildings, cleaning, enrich, quality, versions
+from complaintlake.operators import buildings, cleaning, enrich, quality, risk, versions
 from complaintlake.plans import etl, ingest, refresh, reports
 from complaintlake.schemas import ENRICHED_SCHEMA, RAW_COLUMNS
 from complaintlake.sources import feed_pages as pages_io
@@ -582,6 +582,11 @@ def inspection_waiting_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.inspection_waiting_curve(ComplaintTables(spark, tables_dir).raw)
 
 
+def violation_risk(spark: SparkSession, tables_dir: str, cutoff: dt.date | str = "2024-12-31") -> DataFrame:
+    """Estimated probability of a violation for every complaint entered after ``cutoff``."""
+    return risk.violation_risk(ComplaintTables(spark, tables_dir).current, cutoff)
+
+
 def repeat_buildings(spark, tables_dir, clean_table=None):
     """Buildings with clean complaints in several calendar years, with the count of each year."""
     return buildings.repeat_buildings(_clean(spark, tables_dir, clean_table))
@@ -663,6 +668,18 @@ def run_feed_to_reports(spark: SparkSession, tables_dir: str, store: str | None
     return io.read_table(spark, run.clean_path)
 
 
+def refresh_changes(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """What the fetched pages change in the clean table: rows gained and lost, old ones included."""
+    store = store or new_store(spark, "refresh_changes")
+    t = ComplaintTables(spark, tables_dir)
+    ingest.ingest_feed_pages_run(spark, t.pages, f"{store}/landing")
+    landed = ingest.landed_feed_rows(spark, f"{store}/landing").select(*RAW_COLUMNS)
+    fetched = cleaning.transform_complaints(enrich.enrich_complaints(landed, t.categories, t.dispositions))
+    io.replace_table(t.transformed, f"{store}/transformed")
+    io.replace_table(fetched, f"{store}/fetched")
+    return refresh.refresh_changes(io.read_table(spark, f"{store}/transformed"), io.read_table(spark, f"{store}/fetched"))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -153,6 +153,10 @@ class ZScore:
             return None
         return math.sqrt(self._spread / (self.n * (self.n - 1)))
 
+    def joined_with(self, other: ZScore) -> ZScore:
+        """The statistics of both tables' rows together."""
+        return ZScore(self.n + other.n, self.total + other.total, self.total_sq + other.total_sq, self.threshold)
+
     def keeps(self, x: int) -> bool:
         """Exact test of ``|x - mean| / std < threshold`` for an integer x."""
         if not self.defined:

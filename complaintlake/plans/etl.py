@@ -86,7 +86,9 @@ def run_complaint_etl(
     transformed, transformed_obs = _counted(transform_complaints(enriched), "transformed_rows")
     replace_table(transformed, f"{store}/transformed")
 
-    clean, stats = clean_complaints(read_table(spark, f"{store}/transformed"))
+    # on the stored column this plain range reaches the Parquet reader
+    inspected = read_table(spark, f"{store}/transformed").where(F.col("days_to_insp").between(0, 365))
+    clean, stats = clean_complaints(inspected)
     clean, clean_obs = _counted(clean, "clean_rows")
     replace_table(clean, f"{store}/clean")
 
