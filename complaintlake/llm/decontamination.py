@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlake.llm.numbering import with_row_ids
+from complaintlake.llm.staging import Stages
 from complaintlake.llm.words import word_array, word_count
 
 WINDOW = 13
 PROBE = 5
-BROADCAST_PROBES = 2_000_000
+BROADCAST_BYTES = 256 << 20  # a larger hash set is joined by shuffling both sides
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -39,12 +40,19 @@ def _places(last: Column, step: int, length: int) -> Column:
     return F.when(last >= 0, places).otherwise(F.array().cast("array<int>"))
 
 
+def _broadcast_bytes(probes: DataFrame) -> int:
+    """Bytes that the rows of ``probes`` take in memory: fixed fields, and all words and item_ids."""
+    words = F.octet_length(F.array_join("window", "")) + 16 * F.size("window")
+    row = (words + 16 * F.size("items") + 120).cast("long")
+    return probes.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Every place of a document where a benchmark window occurs.
 
     Returns ``id_column``, ``at`` (first word, from 0), ``length`` (words) and ``items``.
     """
-    windows = benchmark_windows(benchmark).persist()
+    windows = Stages(docs.sparkSession, "decontamination").keep("windows", benchmark_windows(benchmark))
     lengths = sorted(r[0] for r in windows.select(F.size("window")).distinct().collect())  # 13 values at most
     texts = docs.select(id_column, word_array(F.col("text")).alias("words"))
     if not lengths:
@@ -60,7 +68,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
         keyed = keyed.withColumn("key", _probe(F.col("window"), F.col("inside"), run)).withColumn("size", F.lit(length))
         probes = keyed if probes is None else probes.unionByName(keyed)
         places.append(_places(F.size("words") - run, step, length))
-    if probes.count() <= BROADCAST_PROBES:  # a larger benchmark is joined by shuffling both sides
+    if _broadcast_bytes(probes) <= BROADCAST_BYTES:
         probes = F.broadcast(probes)
     place, size = F.shiftright("code", 4), F.col("code").bitwiseAND(15)
     key = F.lit(None).cast("long")
@@ -86,34 +94,41 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, start, add, lambda state: state["words"])
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """For each document, the benchmark words it holds.
-
-    Returns ``id_column``, ``n_words``, ``n_hit`` (words inside an occurring window), ``spans``
-    (at, length), ``items`` (the item_ids, sorted as strings) and ``contaminated``: at least
-    one word in twenty is hit. Null and empty texts have no words and are clean, as is every
-    document when the benchmark has no words. Extra columns are ignored.
-    """
-    hits = benchmark_hits(docs, benchmark, id_column)
-    found = hits.groupBy(id_column).agg(
+def _hit_words(rows: DataFrame, benchmark: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and what ``contamination`` tells of every row; ``_row`` tells the rows apart."""
+    hits = benchmark_hits(rows, benchmark, "_row")
+    found = hits.groupBy("_row").agg(
         F.sort_array(F.collect_set(F.struct("at", "length"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))).cast("array<string>")).alias("items"),
     )
-    counted = docs.select(id_column, word_count(F.col("text")).cast("long").alias("n_words"))
+    counted = rows.select("_row", *columns, word_count(F.col("text")).cast("long").alias("n_words"))
     n_hit = F.coalesce(_covered(F.col("spans")), F.lit(0)).cast("long")
     return (
-        counted.join(found, id_column, "left")
+        counted.join(found, "_row", "left")
         .withColumn("n_hit", n_hit)
         .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-        .select(id_column, "n_words", "n_hit", "spans", "items", "contaminated")
+        .select("_row", *columns, "n_words", "n_hit", "spans", "items", "contaminated")
     )
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """For each document, the benchmark words it holds.
+
+    Returns a row for every row of ``docs``, also when ids are null or repeated: ``id_column``,
+    ``n_words``, ``n_hit`` (words inside an occurring window), ``spans`` (at, length), ``items`` (the
+    item_ids, sorted as strings) and ``contaminated``: at least one word in twenty is hit. Null and
+    empty texts have no words and are clean, as is every document when the benchmark has no words.
+    Extra columns are ignored.
+    """
+    rows = with_row_ids(docs.select(id_column, "text"), id_column)
+    return _hit_words(rows, benchmark, id_column).drop("_row")
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that are not contaminated, unchanged and with all their columns."""
     rows = with_row_ids(docs, id_column)
-    bad = contamination(rows, benchmark, "_row").filter("contaminated").select("_row")
+    bad = _hit_words(rows, benchmark).filter("contaminated").select("_row")
     return rows.join(bad, "_row", "left_anti").select(*docs.columns)
 
 
@@ -122,18 +137,19 @@ def without_benchmark_words(docs: DataFrame, benchmark: DataFrame, id_column: st
 
     What stands between words stays. Documents without a hit keep their text byte for byte.
     """
-    found = contamination(docs, benchmark, id_column).filter("n_hit > 0")
+    rows = with_row_ids(docs, id_column)
+    found = _hit_words(rows, benchmark).filter("n_hit > 0")
     # number the words of the hit documents, drop the hit ones and put the rest together again
     piece = F.regexp_extract_all("text", F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"), F.lit(1))
-    pieces = docs.join(found.select(id_column, "spans"), id_column).select(id_column, "spans", F.posexplode(piece).alias("at", "piece"))
+    pieces = rows.join(found.select("_row", "spans"), "_row").select("_row", "spans", F.posexplode(piece).alias("at", "piece"))
     is_word = F.col("piece").rlike(r"^[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
     word = F.when(is_word, F.floor(F.col("at") / 2).cast("int"))
     hit = F.exists("spans", lambda s: (F.col("word") >= s["at"]) & (F.col("word") < s["at"] + s["length"]))
     kept = (
         pieces.withColumn("word", word)
-        .groupBy(id_column)
+        .groupBy("_row")
         .agg(F.sort_array(F.collect_list(F.when(F.coalesce(~hit, F.lit(True)), F.struct("at", "piece")))).alias("kept"))
-        .select(id_column, F.array_join(F.transform("kept", lambda k: k["piece"]), "").alias("_kept_text"))
+        .select("_row", F.array_join(F.transform("kept", lambda k: k["piece"]), "").alias("_kept_text"))
     )
     text = F.coalesce("_kept_text", F.col("text"))
-    return docs.join(kept, id_column, "left").withColumn("text", text).select(*docs.columns)
+    return rows.join(kept, "_row", "left").withColumn("text", text).select(*docs.columns)

@@ -1,5 +1,7 @@
+from pyspark.sql import functions as F
 from rows import LONG, TEXTS, documents, words
 
+from complaintlake.llm import decontamination
 from complaintlake.llm.decontamination import contamination, without_benchmark_words, without_contaminated
 
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho"
@@ -35,6 +37,22 @@ def test_hits_equal_those_of_comparing_every_window(spark):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"], got[i].contaminated) == _expected(text), i
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in contamination(documents(spark, DOCS), benchmark).collect()}
+    assert got == {i: _expected(text) for i, text in enumerate(DOCS)}
+
+
+def test_rows_with_null_or_repeated_ids_keep_their_own_hits(spark):
+    benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
+    docs = documents(spark, [ITEM, "clean", ITEM + " end", "also clean"]).withColumn("doc_id", F.expr("case when doc_id > 1 then null else 7 end"))
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination(docs, benchmark).collect())
+    assert got == [(0, 2, 0), (0, 18, 17), (7, 1, 0), (7, 17, 17)]
+    left = sorted(r.text.strip() for r in without_benchmark_words(docs, benchmark).collect())  # spaces between words stay
+    assert left == ["", "also clean", "clean", "end"]
+
+
 def test_removing_documents_or_passages(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     docs = documents(spark, DOCS)
