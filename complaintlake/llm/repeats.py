@@ -7,6 +7,10 @@ place, so no repeat is missed. The suffixes of an anchor are sorted, their commo
 tree of intervals, and a scan with a stack visits each interval once. Within an interval the bytes
 left of the anchor are compared too: occurrences that extend to the same bytes on the left form one
 maximal repeat, and all of its occurrences are reported.
+
+One task scans all suffixes of an anchor. An anchor with more than ``COMMON`` different surroundings,
+such as one inside a sentence that stands on every page, is therefore not scanned: each of its windows
+is hashed, and the hashes are counted, which needs no task to hold them together.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from complaintlake.llm.staging import Stages
 
 WINDOW, GRAM = 200, 48
 WIDTH = WINDOW - GRAM + 1  # places an anchor can have in a window
+COMMON = 10_000  # different surroundings of an anchor that one task may scan
 BLOCK = 1 << 18  # window starts handled at once, so that a very long text takes no more memory
 
 _random = np.random.default_rng(7)
@@ -74,8 +79,29 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([np.concatenate(c) for c in zip(*found)], names)
 
 
+def _window_hashes(data: np.ndarray) -> list[int]:
+    """A hash of every window of ``data``; equal windows have equal hashes wherever they stand."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _POWERS[: len(data)])])
+    return _mixed((sums[WINDOW:] - sums[:-WINDOW]) * _INVERSES[: len(data) - WINDOW + 1]).view(np.int64).tolist()
+
+
+_LONG, _BINARY = pa.int64(), pa.binary()
+_SUFFIX = pa.schema(
+    [("key", _LONG), ("id", _LONG), ("anchor", _LONG), ("copies", _LONG), ("n_right", _LONG), ("n_left", _LONG)]
+    + [("right", _BINARY), ("left", _BINARY), ("hashes", pa.list_(_LONG))]
+)
+_SUFFIXES = "key long, id long, anchor long, copies long, n_right long, n_left long, right binary, left binary, hashes array<long>"
+
+
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes from each anchor on, and those before it from right to left, padded to full width."""
+    """The bytes from each anchor on, and those before it from right to left, padded to full width.
+
+    A common anchor gives the hashes of its windows instead.
+    """
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _SUFFIX)], schema=_SUFFIX)
+
     for batch in batches:
         rows = []
         for number, text, picked in zip(batch["id"].to_pylist(), batch["text"], batch["picked"]):
@@ -83,16 +109,16 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for p in picked.as_py():
                 start, anchor, end = p["start"], p["start"] + p["place"], p["start"] + p["windows"] + WINDOW - 1
                 right, left = data[anchor:end], data[start:anchor][::-1]
-                rows.append((p["key"], number, anchor, p["copies"], len(right), len(left), right.ljust(WINDOW, b"\0"), left.ljust(WIDTH, b"\0")))
+                if p["common"]:
+                    context = None, None, _window_hashes(np.frombuffer(data[start:end], np.uint8))
+                else:
+                    context = right.ljust(WINDOW, b"\0"), left.ljust(WIDTH, b"\0"), None
+                rows.append((p["key"], number, anchor, p["copies"], len(right), len(left), *context))
             if len(rows) > 20_000:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), _SUFFIX_NAMES)
+                yield packed(rows)
                 rows = []
         if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), _SUFFIX_NAMES)
-
-
-_SUFFIX_NAMES = ["key", "id", "anchor", "copies", "n_right", "n_left", "right", "left"]
-_SUFFIXES = "key long, id long, anchor long, copies long, n_right long, n_left long, right binary, left binary"
+            yield packed(rows)
 
 
 def _common(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -135,7 +161,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    keys, ids, anchor, copies, n_right, n_left = (rows[c].to_numpy() for c in _SUFFIX_NAMES[:6])
+    keys, ids, anchor, copies, n_right, n_left = (rows[c].to_numpy() for c in _SUFFIX.names[:6])
     right = np.frombuffer(b"".join(rows["right"].to_pylist()), np.uint8).reshape(-1, WINDOW)
     left = np.frombuffer(b"".join(rows["left"].to_pylist()), np.uint8).reshape(-1, WIDTH)
     common = _common(right, n_right)
@@ -157,6 +183,14 @@ def _spans(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([np.concatenate(c) for c in zip(*found)], ["id", "start", "end"])
 
 
+def _common_spans(suffixes: DataFrame, stages: Stages) -> DataFrame:
+    """Spans (id, start, end) of windows of common anchors that stand at more than one place."""
+    windows = suffixes.select("id", "copies", (F.col("anchor") - F.col("n_left")).alias("first"), F.posexplode("hashes").alias("n", "hash"))
+    twice = stages.keep("twice", windows.groupBy("hash").count().filter("count > 1").select("hash"))
+    start = F.col("first") + F.col("n")
+    return windows.filter("copies = 1").join(twice, "hash").select("id", start.alias("start"), (start + WINDOW).alias("end"))
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin in range(0, len(batch), 512):
@@ -188,7 +222,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     texts = rows.select("id", "text")
     anchors = texts.mapInArrow(_anchor_rows, "id long, key long, content long, start long, windows long, place long")
     anchors = stages.keep("anchors", anchors)
-    repeated = anchors.groupBy("key").count().filter("count > 1").select("key")
+    # stored, so that both sides of the join are plain shuffles, of which Spark splits the hot keys
+    repeated = stages.keep("repeated", anchors.groupBy("key").count().filter("count > 1").select("key"))
     shared = stages.keep("shared", anchors.join(repeated, "key"))
     stages.drop("anchors")
 
@@ -199,12 +234,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     copied = shared.join(classes.filter("copies > 1").select("key", "content"), ["key", "content"])
     copied = copied.select("id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
 
-    several = classes.groupBy("key").count().filter("count > 1").select("key")
-    picked = classes.join(several, "key").select("key", "copies", "first.*")
-    picked = picked.groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows", "place", "copies")).alias("picked"))
+    several = classes.groupBy("key").count().filter("count > 1").select("key", (F.col("count") > COMMON).alias("common"))
+    several = stages.keep("several", several)
+    picked = classes.join(several, "key").select("key", "copies", "common", "first.*")
+    picked = picked.groupBy("id").agg(F.collect_list(F.struct("key", "start", "windows", "place", "copies", "common")).alias("picked"))
     suffixes = texts.join(picked, "id").mapInArrow(_cut_suffixes, _SUFFIXES)
-    suffixes = suffixes.repartition("key").sortWithinPartitions("key", "right")
-    spans = suffixes.mapInArrow(_scan, "id long, start long, end long").unionByName(copied)
+    spans = copied
+    if not several.filter("common").isEmpty():
+        suffixes = stages.keep("suffixes", suffixes)
+        spans = spans.unionByName(_common_spans(suffixes.filter("hashes is not null"), stages))
+        suffixes = suffixes.filter("hashes is null")
+    suffixes = suffixes.drop("hashes").repartition("key").sortWithinPartitions("key", "right")
+    spans = suffixes.mapInArrow(_scan, "id long, start long, end long").unionByName(spans)
     spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     found = rows.join(spans, "id", "left").select(F.col("own_id").alias("id"), "text", "spans")
     kept = found.mapInArrow(_removed, "id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from rows import TEXTS, documents
 
+from complaintlake.llm import repeats
 from complaintlake.llm.repeats import without_repeats
 
 
@@ -21,7 +23,9 @@ def _expected(texts):
     return out
 
 
-def test_removed_bytes_equal_those_of_comparing_all_windows(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 3, 0])
+def test_removed_bytes_equal_those_of_comparing_all_windows(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     pick = random.Random(9)
     text = lambda n: "".join(pick.choice("abcdefghé ") for _ in range(n))
     passages = [text(n) for n in (190, 199, 200, 201, 260, 400, 900)]
