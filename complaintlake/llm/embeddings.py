@@ -3,12 +3,16 @@
 Vectors are scaled to length 1, where a cosine of c means a distance of sqrt(2 - 2c). A table
 projects them onto a few random directions and cuts each projection into steps of equal width;
 vectors that share all steps share a bucket. Within buckets every pair is compared exactly, in
-double precision. With the settings below a pair at cosine 0.98 shares a bucket in at least one
-table with probability 0.999997, and closer pairs more often.
+double precision.
+
+The number of directions grows with the logarithm of the table, so that a vector meets about as many
+unrelated ones in a table of any size. The number of tables grows with it, slowly, so that a pair right
+at the wanted cosine misses every bucket with probability ``MISSED``, and closer pairs less often.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,30 +23,49 @@ from pyspark.sql import functions as F
 from complaintlake.llm.components import connected_components
 from complaintlake.llm.staging import Stages
 
-TABLES, DIRECTIONS, STEP = 20, 8, 1.8
+STEP = 1.8
+MISSED = 3e-6
+UNRELATED = 0.2  # unrelated vectors that share a vector's bucket, on average
 BLOCK = 1_000  # vectors of a bucket that are compared with each other at once
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _same_step(distance: float) -> float:
+    """The probability that two vectors at this distance fall into one step of a random direction."""
+    ratio = STEP / distance if distance else math.inf
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+def _settings(vectors: int, similarity: float) -> tuple[int, int]:
+    """Tables, and directions in each, for so many vectors that may be compared."""
+    directions = max(1, math.ceil(math.log(max(vectors, 1) / UNRELATED) / -math.log(_same_step(math.sqrt(2)))))
+    together = _same_step(math.sqrt(max(2 - 2 * similarity, 0))) ** directions
+    return (math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1), directions
+
+
+def _buckets(tables: int, directions: int):
     """Add ``keys``, the vector's bucket in each table."""
-    directions = {}
-    for batch in batches:
-        vectors = batch["embedding"].to_pylist()
-        keys = np.zeros((len(vectors), TABLES), np.int64)
-        sizes = np.array([len(v) for v in vectors], int)
-        for size in np.unique(sizes):
-            if size not in directions:
-                random = np.random.default_rng(size)
-                directions[size] = (
-                    random.normal(size=(size, TABLES * DIRECTIONS)),
-                    random.uniform(0, STEP, TABLES * DIRECTIONS),
-                    random.integers(1, 2**62, DIRECTIONS) * 2 + 1,
-                )
-            lines, shift, mix = directions[size]
-            rows = np.array([v for v in vectors if len(v) == size], float)
-            steps = np.floor((_unit(rows) @ lines + shift) / STEP).astype(np.int64)
-            keys[sizes == size] = (steps.reshape(-1, TABLES, DIRECTIONS) * mix).sum(axis=2)
-        yield batch.append_column("keys", pa.array(list(keys), pa.list_(pa.int64())))
+
+    def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = {}
+        for batch in batches:
+            vectors = batch["embedding"].to_pylist()
+            keys = np.zeros((len(vectors), tables), np.int64)
+            sizes = np.array([len(v) for v in vectors], int)
+            for size in np.unique(sizes):
+                if size not in drawn:
+                    random = np.random.default_rng(size)
+                    drawn[size] = (
+                        random.normal(size=(size, tables * directions)),
+                        random.uniform(0, STEP, tables * directions),
+                        random.integers(1, 2**62, directions) * 2 + 1,
+                    )
+                lines, shift, mix = drawn[size]
+                rows = np.array([v for v in vectors if len(v) == size], float)
+                steps = np.floor((_unit(rows) @ lines + shift) / STEP).astype(np.int64)
+                keys[sizes == size] = (steps.reshape(-1, tables, directions) * mix).sum(axis=2)
+            yield batch.append_column("keys", pa.array(list(keys), pa.list_(pa.int64())))
+
+    return add_keys
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -129,13 +152,18 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98) -> Data
     same = ["label", "a", "b"]
     classes = rows.groupBy(*same).agg(F.count("*").alias("copies"), F.min(F.struct("id", "embedding")).alias("first"))
     classes = classes.select(*same, "copies", "first.*")
-    hashed = stages.keep("hashed", classes.mapInArrow(_buckets, classes.schema.simpleString()[7:-1] + ",keys:array<bigint>"))
+    largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    add_keys = _buckets(*_settings(largest, similarity))
+    hashed = stages.keep("hashed", classes.mapInArrow(add_keys, classes.schema.simpleString()[7:-1] + ",keys:array<bigint>"))
 
-    dealt = hashed.select("id", "label", "copies", "embedding", "keys", F.posexplode("keys").alias("table", "key"))
+    # buckets are found from keys alone; vectors then go only to those they share with another
+    dealt = hashed.select("id", "label", F.posexplode("keys").alias("table", "key"))
     bucket = ["label", "table", "key"]
-    sizes = dealt.groupBy(*bucket).count().filter("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK).cast("int")
-    placed = dealt.join(sizes, bucket).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    blocks = F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")
+    sizes = stages.keep("sizes", dealt.groupBy(*bucket).count().filter("count > 1").select(*bucket, blocks))
+    met = dealt.join(sizes, bucket).groupBy("id").agg(F.collect_list(F.struct("table", "key", "blocks")).alias("met"))
+    placed = hashed.join(met, "id").select("id", "label", "copies", "embedding", "keys", F.inline("met"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     cell = F.greatest("block", "other") * F.col("blocks") + F.least("block", "other")
     cells = placed.select("*", other).withColumn("cell", cell).withColumn("across", F.col("block") != F.col("other"))
