@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from complaintlake.llm import embeddings
 from complaintlake.llm.embeddings import near_duplicate_vectors
@@ -44,3 +46,14 @@ def test_large_buckets_are_split_without_losing_a_pair(spark, monkeypatch):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("size", [1_000, 1_000_000])
+def test_pairs_right_at_the_wanted_cosine_share_a_bucket_in_tables_of_any_size(size):
+    random = np.random.default_rng(3)
+    base, other = np.linalg.qr(random.normal(size=(2_000, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.98 * base + np.sqrt(1 - 0.98**2) * other
+    batches = [pa.record_batch([pa.array(v.tolist())], ["embedding"]) for v in (base, near, other)]
+    keys = [np.array(b["keys"].to_pylist()) for b in embeddings._buckets(*embeddings._settings(size, 0.98))(iter(batches))]
+    assert (keys[0] == keys[1]).any(axis=1).all()
+    assert (keys[0] == keys[2]).any(axis=1).mean() < 0.02
