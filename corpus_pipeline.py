@@ -46,8 +46,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Add the token ids of every text."""
-    return encode_documents(docs).drop("decoded")
+    """Add the token ids of every text, decode them again and fail if a text doesn't come back whole."""
+    whole = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    lost = F.raise_error(F.lit("token ids don't decode to their text")).cast("array<int>")
+    ids = F.when(whole, F.col("token_ids")).otherwise(lost)
+    return encode_documents(docs).withColumn("token_ids", ids).drop("decoded")
 
 
 STAGES = [

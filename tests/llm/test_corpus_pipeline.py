@@ -1,4 +1,5 @@
 import corpus_pipeline
+import pytest
 from helpers import tables_dir
 from pyspark.sql import functions as F
 
@@ -33,3 +34,13 @@ def test_contaminated_rows_without_an_id_are_dropped(spark):
     docs = passages.select(F.lit(None).cast("long").alias("doc_id"), "text")
     clean = spark.createDataFrame([(None, "Nothing of this stands in it.")], docs.schema)
     assert corpus_pipeline.decontaminate(spark, docs.unionByName(clean), tables).collect() == clean.collect()
+
+
+def test_token_ids_that_do_not_decode_to_their_text_stop_the_job(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "Ein Satz, 日本"), (2, ""), (3, None)], "doc_id long, text string")
+    assert [len(r.token_ids) > 0 for r in corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()] == [True, False, False]
+    encode = corpus_pipeline.encode_documents
+    cut = lambda docs: encode(docs).withColumn("decoded", F.substring("decoded", 1, 3))
+    monkeypatch.setattr(corpus_pipeline, "encode_documents", cut)
+    with pytest.raises(Exception, match="decode to their text"):
+        corpus_pipeline.encode(spark, docs, "").collect()
