@@ -1,14 +1,15 @@
-"""Splitting one CSV document held in a string into header and records.
+"""Splitting CSV documents held in strings into header and records.
 
-This module has no dependency on the rest of the package: its functions are
-shipped to Python workers by value, so workers need only pandas installed.
+:func:`csv_lines` and :func:`csv_fields` are column expressions for tables of
+documents; :func:`split_csv_records` splits one document at hand by the same rules.
 """
 
 from __future__ import annotations
 
 import re
 
-import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Text that ends at a comma or line end; a carriage return ends a line only before a line feed.
 _PLAIN = r"(?:[^,\r\n]|\r(?!\n))*+"
@@ -51,11 +52,30 @@ def split_csv_records(body: str) -> tuple[list[str | None], list[dict]]:
     return header, records
 
 
-def parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    """Header and records of every body in a batch (see :func:`split_csv_records`)."""
-    headers, records = [], []
-    for body in bodies:
-        h, r = split_csv_records(body) if isinstance(body, str) else ([], [])
-        headers.append(h)
-        records.append(r)
-    return pd.DataFrame({"header": headers, "records": records})
+# The same rules for Spark's expressions; no repetition ever steps back, so values may have any length.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_ANY_FIELD = rf'(?:"{_INSIDE}"|(?!"))[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_LINE = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*+(?:\r?\n|\z)"
+
+
+def csv_lines(body: Column) -> Column:
+    """The records of a CSV text, header included, each with its line end; blank lines are left out.
+
+    A tail left inside an open quote is the last record, with what precedes it in its line.
+    """
+    lines = F.regexp_extract_all(body, F.lit(rf"\G(?:{_LINE}|[\s\S]++)"), F.lit(0))
+    return F.filter(lines, lambda line: ~line.isin("", "\n", "\r\n"))
+
+
+def csv_fields(line: Column) -> Column:
+    """The values of one record of :func:`csv_lines`, empty ones as NULL; NULL if a quote is left open."""
+
+    def value(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, rf'\A"({_INSIDE})"', 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(field, rf'\A"{_INSIDE}"([\s\S]*+)', 1)
+        plain = F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+        return F.nullif(plain, F.lit(""))
+
+    closed = ~line.contains('"') | line.rlike(rf"\A{_LINE}")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_ANY_FIELD})"), F.lit(1))
+    return F.when(closed, F.transform(fields, value))

@@ -7,12 +7,11 @@ combines in every task before shuffling, so repeated retries of one URL are
 cheap.
 
 A body is a small CSV document (a header naming the 15 feed columns in any
-order, then up to a page of records).  Splitting one body into records is the
-only step Spark's built-in readers cannot express, because the CSV text lives in
-a column and every page carries its own header; that step is a vectorised
-Pandas UDF over a small regular-expression record splitter.  Binding fields to
-columns by header name, field-count checks and date validation are Spark
-expressions.
+order, then up to a page of records).  Spark's CSV reader cannot split it,
+because the text lives in a column and every page carries its own header.
+Splitting a body into records and fields, binding fields to columns by header
+name, field-count checks and date validation are Spark expressions, so a task
+holds one page at a time.
 """
 
 from __future__ import annotations
@@ -20,35 +19,10 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from complaintlake.functions.columns import is_valid_run_stamp, is_valid_us_date
 from complaintlake.schemas import RAW_COLUMNS
-from complaintlake.sources import csv_records
-
-PARSED_PAGE = T.StructType(
-    [
-        T.StructField("header", T.ArrayType(T.StringType())),
-        T.StructField(
-            "records",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("line", T.IntegerType()),
-                        T.StructField("fields", T.ArrayType(T.StringType())),
-                        T.StructField("problem", T.StringType()),
-                        T.StructField("text", T.StringType()),
-                    ]
-                )
-            ),
-        ),
-    ]
-)
-
-
-# The splitter's code travels with the UDF, so executors need not have this package.
-cloudpickle.register_pickle_by_value(csv_records)
-parse_page = F.pandas_udf(csv_records.parse_bodies, PARSED_PAGE)
+from complaintlake.sources.csv_records import csv_fields, csv_lines
 
 
 def latest_successful_attempts(pages: DataFrame) -> DataFrame:
@@ -72,35 +46,30 @@ def page_records(attempts: DataFrame) -> DataFrame:
     text and the 15 raw columns (NULL where the record is not readable).  A page
     whose header does not name all 15 columns fails the job.
     """
-    parsed = attempts.select("page_id", "request_url", "fetched_at", parse_page("body").alias("__p"))
-    positions = [F.array_position(F.col("__p.header"), c).cast("int") for c in RAW_COLUMNS]
-    with_pos = parsed.select(
-        "page_id",
-        "request_url",
-        "fetched_at",
-        F.array(*positions).alias("__pos"),
-        F.col("__p.records").alias("__r"),
-    )
+    ids = ["page_id", "request_url", "fetched_at"]
+    lines = attempts.select(*ids, csv_lines(F.col("body")).alias("__lines"))
+    with_header = lines.select(*ids, "__lines", csv_fields(F.get("__lines", F.lit(0))).alias("__header"))
+    positions = [F.array_position("__header", c).cast("int") for c in RAW_COLUMNS]
+
+    def record(text, number):
+        return F.struct((number + 1).alias("line"), csv_fields(text).alias("fields"), text.alias("text"))
+
+    data_lines = F.slice("__lines", 2, F.greatest(F.size("__lines"), F.lit(1)) - 1)
+    with_pos = with_header.select(*ids, F.array(*positions).alias("__pos"), F.transform(data_lines, record).alias("__r"))
     missing_header = F.exists(F.col("__pos"), lambda p: F.coalesce(p, F.lit(0)) == 0)
     failure = F.raise_error(
         F.concat(F.lit("feed page header lacks a feed column, page_id "), F.col("page_id").cast("string"))
     )
     # inside explode(), the check also holds for a page without data lines
     records = F.when(missing_header, failure).otherwise(F.col("__r"))
-    rec = with_pos.select("page_id", "request_url", "fetched_at", "__pos", F.explode(records).alias("__rec"))
-    n_fields = F.size(F.col("__rec.fields"))
-    good = F.col("__rec.problem").isNull() & (n_fields == len(RAW_COLUMNS))
-    values = [
-        F.when(good, F.element_at(F.col("__rec.fields"), F.col("__pos")[i])).alias(c) for i, c in enumerate(RAW_COLUMNS)
-    ]
-    problem = F.coalesce(
-        F.col("__rec.problem"), F.when(n_fields != len(RAW_COLUMNS), F.lit("field_count"))
-    )
-    text = F.coalesce(F.col("__rec.text"), F.concat_ws(",", F.col("__rec.fields")))
+    rec = with_pos.select(*ids, "__pos", F.explode(records).alias("__rec"))
+    fields = F.col("__rec.fields")
+    good = F.coalesce(F.size(fields) == len(RAW_COLUMNS), F.lit(False))
+    values = [F.when(good, F.element_at(fields, F.col("__pos")[i])).alias(c) for i, c in enumerate(RAW_COLUMNS)]
+    problem = F.when(fields.isNull(), F.lit("unclosed_quote")).when(~good, F.lit("field_count"))
+    text = F.when(fields.isNull(), F.col("__rec.text")).otherwise(F.concat_ws(",", fields))
     return rec.select(
-        "page_id",
-        "request_url",
-        "fetched_at",
+        *ids,
         F.col("__rec.line").alias("line"),
         problem.alias("problem"),
         F.when(problem.isNotNull(), text).alias("text"),

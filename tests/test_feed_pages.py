@@ -1,14 +1,16 @@
 """Feed pages: record splitting, header binding, validation and attempt choice."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from complaintlake.schemas import RAW_COLUMNS
 from complaintlake.sources import feed_pages
-from complaintlake.sources.csv_records import split_csv_records
+from complaintlake.sources.csv_records import csv_fields, csv_lines, split_csv_records
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -91,6 +93,21 @@ def test_inner_quotes_and_lone_carriage_returns_are_kept():
     assert records[3]["problem"] == "unclosed_quote" and records[3]["text"] == '5,"cut ""off""\n6,7'
 
 
+def test_column_splitter_gives_the_same_records_without_python_workers(spark):
+    rng, pieces = random.Random(5), ['"', '""', ",", "\n", "\r\n", "\r", "a", " b", "é日", '"x, y"', '"1\n2"', "\n\n"]
+    bodies = ["", "\n", "a", 'a,"b', "x" * 200_000 + ',"' + 'y""' * 100_000 + '"']
+    bodies += ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    lines = F.transform(csv_lines(F.col("body")), lambda line: F.struct(csv_fields(line).alias("fields"), line.alias("text")))
+    for row in docs.select("id", lines.alias("lines")).collect():
+        header, records = split_csv_records(bodies[row.id])
+        got = [line.fields if line.fields is not None else line.text for line in row.lines]
+        expected = [r["text"] if r["problem"] else r["fields"] for r in records]
+        assert got == ([header] if header else []) + expected, bodies[row.id]
+    plan = feed_pages.read_feed_pages(pages_frame(spark, []))._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def pages_frame(spark, rows):
     return spark.createDataFrame(
         rows, "page_id long, request_url string, fetched_at timestamp_ntz, http_status int, body string"
