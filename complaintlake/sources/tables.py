@@ -126,15 +126,18 @@ def load_disposition_codes(spark: SparkSession, path: str, fmt: str = "parquet")
     return load_code_table(spark, path, "code", "description", fmt)
 
 
-def write_csv_snapshot(df: DataFrame, path: str) -> str:
+SNAPSHOT_ROWS_PER_FILE = 200_000  # a file with line breaks inside values is read by one task
+
+
+def write_csv_snapshot(df: DataFrame, path: str, rows_per_file: int = SNAPSHOT_ROWS_PER_FILE) -> str:
     """Replace the headered CSV snapshot at ``path`` with the rows of ``df``.
 
     Values keep outer spaces, quotes, commas and line breaks; NULL is written as
-    an unquoted empty field.  Returns the snapshot's folder, which any CSV
-    reader can read.
+    an unquoted empty field.  No file gets more than ``rows_per_file`` rows, so the
+    snapshot can be read in parallel.  Returns its folder, which any CSV reader can read.
     """
     staged = stage_path(path)
-    df.write.options(**CSV_OPTIONS).csv(staged)
+    df.write.options(**CSV_OPTIONS, maxRecordsPerFile=rows_per_file).csv(staged)
     publish(df.sparkSession, path, staged, TableState(df.schema, {}))
     return path
 

@@ -87,3 +87,10 @@ def test_dashboard_refresh_stores_every_report(spark, small_tables, scratch):
     assert set(summary) == set(etl.reports.DASHBOARD_REPORTS)
     for name, row in summary.items():
         assert spark.read.parquet(row["path"]).count() == row["n_rows"]
+
+
+def test_a_large_snapshot_is_split_into_files(spark, scratch):
+    rows = spark.range(0, 25, 1, 1).select(*[F.concat(F.lit(f"{c}\n"), "id").alias(c) for c in ENRICHED_SCHEMA.names])
+    io.write_csv_snapshot(rows, f"{scratch}/snap", rows_per_file=10)
+    back = io.read_csv_snapshot(spark, f"{scratch}/snap", ENRICHED_SCHEMA)
+    assert len(back.inputFiles()) == 3 and sorted(back.collect()) == sorted(rows.collect())
