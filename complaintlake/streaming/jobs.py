@@ -87,7 +87,8 @@ def start_monthly_counts_stream(
     counts = typed.groupBy(report_month("report_date").alias("month")).agg(F.count(F.lit(1)).alias("total"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.coalesce(1), table)
+        # not coalesce(1), which would restore and count all parts of the state in one task
+        replace_table(batch.repartition(1), table)
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _start(writer, available_now)

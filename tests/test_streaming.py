@@ -92,3 +92,10 @@ def test_pages_stream_keeps_only_latest_attempt_per_url(spark, medium_tables, sc
     expected = spark_rows(ingest_feed_pages(ComplaintTables(spark, medium_tables).pages)[0])
     ok, diff = same_rows(got, expected)
     assert ok, diff
+
+
+def test_monthly_counts_are_worked_out_in_several_tasks(spark, small_tables, scratch, monkeypatch):
+    plans, replace = [], streams.replace_table
+    monkeypatch.setattr(streams, "replace_table", lambda df, path: plans.append(df._jdf.queryExecution().toString()) or replace(df, path))
+    months = jobs.stream_monthly_counts(spark, small_tables, scratch)
+    assert months.count() and plans and not any("Coalesce" in plan for plan in plans)
