@@ -157,7 +157,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def fetch_pages(spark, urls: list[str], timeout: float = 60.0) -> DataFrame:
-    """Fetch page URLs on the executors as attempt rows (one partition per URL).
+    """Fetch page URLs on the executors as attempt rows, many of them at a time.
 
     Every evaluation of the result fetches again: store it before using it more
     than once, as :func:`complaintlake.plans.ingest.fetch_and_ingest` does.

@@ -1,8 +1,8 @@
 """A Spark data source that fetches feed pages over HTTP (or file://) on executors.
 
-Each requested page URL is one input partition, so a run of many pages is
-fetched in parallel by the executors rather than by the Spark driver.  Each
-page yields one attempt row shaped like a stored fetch attempt (``page_id``,
+The requested page URLs are dealt to input partitions, so a run of many pages is
+fetched in parallel by the executors rather than by the Spark driver.  A partition
+fetches several of its pages at a time.  Each page yields one attempt row shaped like a stored fetch attempt (``page_id``,
 ``request_url``, ``fetched_at``, ``http_status``, ``body``), so the usual page
 parsing and ingestion apply unchanged.  A failed fetch yields a row too, with
 the status and text of the answer, or status 0 and the error if none came.
@@ -21,6 +21,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -30,13 +31,18 @@ ATTEMPT_SCHEMA = "page_id bigint, request_url string, fetched_at timestamp_ntz,
 
 NO_ANSWER = 0
 PAGES_PER_RUN = 1 << 22  # ids of one run start at its time in milliseconds times this
+FEW_PAGES = 200  # up to here every page has a partition of its own
+PAGES_PER_PARTITION = 100
+FETCHES_AT_ONCE = 8
 
 
 class PagePartition(InputPartition):
-    def __init__(self, page_id: int, url: str):
+    """Some of the requested pages; the first has the id ``page_id``, the others the next ones."""
+
+    def __init__(self, page_id: int, urls: list[str]):
         super().__init__(page_id)
         self.page_id = page_id
-        self.url = url
+        self.urls = urls
 
 
 def fetch(url: str, timeout: float) -> tuple[int, str]:
@@ -65,12 +71,21 @@ class PageReader(DataSourceReader):
 
     def partitions(self):
         first = time.time_ns() // 1_000_000 * PAGES_PER_RUN  # no other run has these ids, and later runs have greater ones
-        return [PagePartition(first + i, url) for i, url in enumerate(self.urls)]
+        size = min(-(-len(self.urls) // FEW_PAGES), PAGES_PER_PARTITION) or 1
+        return [PagePartition(first + i, self.urls[i : i + size]) for i in range(0, len(self.urls), size)]
+
+    def __getstate__(self):
+        return {"timeout": self.timeout}  # tasks get the addresses of their own partition only
 
     def read(self, partition):
-        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        status, body = fetch(partition.url, self.timeout)
-        yield (partition.page_id, partition.url, fetched_at, status, body)
+        def attempt(page_id: int, url: str) -> tuple:
+            fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            return (page_id, url, fetched_at, *fetch(url, self.timeout))
+
+        for start in range(0, len(partition.urls), FETCHES_AT_ONCE):
+            urls = partition.urls[start : start + FETCHES_AT_ONCE]
+            with ThreadPoolExecutor(len(urls)) as pool:
+                yield from pool.map(attempt, range(partition.page_id + start, partition.page_id + start + len(urls)), urls)
 
 
 class FeedPagesDataSource(DataSource):

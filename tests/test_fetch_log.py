@@ -1,4 +1,5 @@
 import datetime as dt
+import pickle
 
 from helpers import tables_dir
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from complaintlake import jobs
 from complaintlake.functions.columns import parse_us_date
 from complaintlake.plans.ingest import ingest_feed_pages_run
 from complaintlake.schemas import FEED_PAGES_SCHEMA, RAW_COLUMNS
+from complaintlake.sources.http_pages import PageReader
 from complaintlake.storage import is_folder
 
 
@@ -33,3 +35,15 @@ def test_latest_complaints_are_those_of_a_full_sort(spark):
 def test_folders_are_told_from_files(spark, scratch):
     assert is_folder(spark, scratch) and is_folder(spark, f"file:{scratch}")
     assert not is_folder(spark, f"{scratch}/missing.parquet")
+
+
+def test_many_addresses_share_partitions_and_each_is_fetched_once(scratch):
+    urls = [f"file://{scratch}/{i}" for i in range(2_050)]
+    reader = PageReader(urls, 5)
+    partitions = reader.partitions()
+    assert len(partitions) <= 200 and len(PageReader(urls[:7], 5).partitions()) == 7
+    sent = pickle.loads(pickle.dumps(reader))
+    assert len(pickle.dumps(reader)) < 1_000
+    rows = [row for partition in partitions for row in sent.read(partition)]
+    assert [r[1] for r in rows] == urls and {r[3] for r in rows} == {0}
+    assert [r[0] for r in rows] == list(range(rows[0][0], rows[0][0] + len(urls)))
