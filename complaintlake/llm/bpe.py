@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Limits of each Python worker's caches; a full cache is emptied. Pieces that come once only pass through the small one.
 CACHED_PIECES, NEW_PIECES, CACHED_PAIRS = 250_000, 60_000, 300_000
+TEXTS_AT_ONCE = 256
 
 
 class PrefixEncoder:
@@ -33,6 +36,7 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self._token_bytes = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
         # every end of a token with the token's id, or -1 where it is no token itself
         self.endings = {t[i:]: -1 for t in ranks for i in range(1, len(t))} | ranks
         self._split: dict[int, tuple[int, int] | None] = {}
@@ -130,16 +134,22 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         known, new = self._pieces.get, self.encode_piece
-        pieces = _splitter().findall(text)
+        pieces = _splitter(text.isascii()).findall(text)
         return np.frombuffer(b"".join([known(p) or new(p) for p in pieces]), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_lists(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self._token_bytes.take(ids.values))
+        return pc.binary_join(tokens, b"")
 
 
 @lru_cache
-def _splitter() -> regex.Pattern:
-    return regex.compile(SPLIT_PATTERN)
+def _splitter(ascii_only: bool) -> re.Pattern | regex.Pattern:
+    """The compiled split pattern; the standard library splits ASCII texts by the same rules in half the time."""
+    if not ascii_only:
+        return regex.compile(SPLIT_PATTERN)
+    in_class = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", r"[^\sA-Za-z0-9]")
+    return re.compile(in_class.replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]"), re.ASCII)
 
 
 @lru_cache(maxsize=2)
@@ -153,35 +163,26 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def token_ids(text: Column, vocabulary: str) -> Column:
-    """The token ids of a text; none for a null or empty one.
+def encoded(text: Column, vocabulary: str) -> Column:
+    """A text's ``token_ids`` and ``decoded``, the bytes they decode to; both are empty for a null or empty text.
 
-    ``vocabulary`` is the path of a .tiktoken rank file that every executor can open.
+    ``vocabulary`` is the path of a .tiktoken rank file that every executor can open. One function gives
+    both fields, as Spark would run a function for the ids once more for their bytes.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        ids = [encoder.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        encoder, parts = _encoder(vocabulary), []
+        for start in range(0, max(len(texts), 1), TEXTS_AT_ONCE):
+            ids = [encoder.encode(t.as_py() or "") for t in texts[start : start + TEXTS_AT_ONCE]]
+            ends = pa.array(np.cumsum([0, *map(len, ids)], dtype=np.int32))
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            parts.append(pa.StructArray.from_arrays([ids, encoder.decode_lists(ids)], ["token_ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     return encode(text)
 
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The bytes that token ids stand for; null for null."""
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        encoder, values = _encoder(vocabulary), lists.values.to_numpy()
-        ends = lists.offsets.to_numpy()
-        whole = (encoder.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:]))
-        return pa.array([None if null else w for w, null in zip(whole, lists.is_null().to_pylist())], pa.binary())
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, text_column: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``decoded``, the bytes they decode to, to every row.
 
@@ -189,5 +190,5 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text_column
     strings are ordinary text. An empty table gives an empty result.
     """
     vocabulary = vocabulary or default_vocabulary()
-    encoded = docs.withColumn("token_ids", token_ids(F.col(text_column), vocabulary))
-    return encoded.withColumn("decoded", decoded(F.col("token_ids"), vocabulary))
+    both = encoded(F.col(text_column), vocabulary)
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})

@@ -26,6 +26,17 @@ def test_ids_equal_those_of_the_public_library_and_decode_to_the_text(spark, lib
         assert bytes(got[i].decoded) == (text or "").encode(), i
 
 
+def test_texts_are_encoded_once_for_their_ids_and_their_bytes(spark):
+    both = bpe.encode_documents(documents(spark, ODD)).select("token_ids", "decoded")
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(text") == 1
+
+
+def test_ascii_texts_are_split_like_all_others():
+    texts = [f"a{chr(i)}{chr(j)} 1{chr(i)}" for i in range(128) for j in range(128)]
+    assert all(bpe._splitter(True).findall(t) == bpe._splitter(False).findall(t) for t in texts)
+
+
 def test_other_vocabularies(library):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     own = bpe._encoder(path)
