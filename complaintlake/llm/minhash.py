@@ -78,6 +78,19 @@ def _packed(minima: np.ndarray) -> np.ndarray:
     return ((minima & np.uint64(2**BITS - 1)).reshape(-1, 64 // BITS) << places).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
+def _releasing(work: Callable) -> Callable:
+    """``work`` on Arrow batches that ends by giving unused memory back.
+
+    Spark keeps the Python process for later tasks, and Arrow would keep the memory of its largest batches.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def _signatures(words: int) -> Callable:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +108,7 @@ def _signatures(words: int) -> Callable:
                 ["id", "n", "a", "b", "packed", "bands"],
             )
 
-    return sign
+    return _releasing(sign)
 
 
 def _sets(words: int) -> Callable:
@@ -106,7 +119,7 @@ def _sets(words: int) -> Callable:
                 sets = [shingle_hashes(t.as_py(), words).view(np.int64) for t in part["text"]]
                 yield pa.record_batch([part["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    return hash_sets
+    return _releasing(hash_sets)
 
 
 def _differing(a: Column, b: Column) -> Column:

@@ -3,6 +3,7 @@ import re
 
 from rows import TEXTS, documents
 
+from complaintlake.llm import minhash
 from complaintlake.llm.minhash import near_duplicates
 
 
@@ -56,3 +57,15 @@ def test_no_pair_of_short_texts_at_the_threshold_is_lost(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_python_process_gives_unused_memory_back_after_a_task(monkeypatch):
+    released = []
+
+    class Pool:
+        def release_unused(self):
+            released.append(True)
+
+    monkeypatch.setattr(minhash.pa, "default_memory_pool", Pool)
+    assert list(minhash._signatures(5)(iter([]))) == list(minhash._sets(5)(iter([]))) == []
+    assert len(released) == 2
