stream_current_complaints: write the first batch of a table once

Symptom: the first batch was reduced to its latest versions, cached, scanned for its buckets and then reduced again with an empty table.
Evidence: over 0.07 GB of complaints (2,639,123 rows), 698 MB were shuffled and 1082 CPU seconds a GB used; 5 exchanges and 2 scans of cached rows.
Fix: rows for a table that holds none yet are written to their buckets directly; batches are cached and merged only when there are earlier rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1152 -> 726 s, shuffle 6.92 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 1.30 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5090 -> 3530 s, shuffle 41.97 -> 29.26 GB, spill 22.34 -> 20.43 GB, read 27.19 -> 8.00 GB, longest task 56 -> 62 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1128 -> 776 s, shuffle 6.88 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 1.29 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -182,26 +182,29 @@ def _state(spark: SparkSession, path: str) -> TableState:
 def upsert_table(
     rows: DataFrame, path: str, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 32
 ) -> int:
-    """Merge ``rows`` into the table at ``path``, which is split into buckets by a hash of ``key``.
+    """Merge ``rows``, one for each key, into the table at ``path``, which is split into buckets by a hash of ``key``.
 
-    Only buckets that hold a key of ``rows`` are read and written again:
-    ``combine(old, rows)`` gives their new rows.  ``buckets`` counts for a new
-    table only; choose it so that one bucket is a fair amount of work for one
-    task.  ``rows`` is read twice, so it should be stored or cached.  Returns the
-    number of buckets written.
+    The first rows of a table are written as they are.  Later, only buckets that
+    hold a key of ``rows`` are read and written again: ``combine(old, rows)`` gives
+    their new rows.  ``rows`` is then read twice, so it should be stored or cached.
+    ``buckets`` counts for a new table only; choose it so that one bucket is a fair
+    amount of work for one task.  Returns the number of buckets written.
     """
     spark = rows.sparkSession
     state = table_state(spark, path) or TableState(rows.schema, {}, buckets)
     if state.buckets is None:
         raise ValueError(f"the table at {path} is not split into buckets")
     bucket = F.pmod(F.xxhash64(key), F.lit(state.buckets)).cast("int")
-    touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most one row for each bucket
-    if not touched and state.files:
-        return 0
-    kept = {name: b for name, b in state.files.items() if b not in touched}
-    old = _read_files(spark, path, TableState(state.schema, {n: b for n, b in state.files.items() if b in touched}))
-    merged = combine(old, rows).select(*state.schema.names)
+    merged, kept = rows, {}
+    if state.files:
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}  # at most one row for each bucket
+        if not touched:
+            return 0
+        kept = {name: b for name, b in state.files.items() if b not in touched}
+        old = _read_files(spark, path, TableState(state.schema, {n: b for n, b in state.files.items() if b in touched}))
+        merged = combine(old, rows)
     staged = stage_path(path)
-    merged.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(staged)
+    merged = merged.select(*state.schema.names).withColumn("bucket", bucket)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(staged)
     publish(spark, path, staged, TableState(state.schema, kept, state.buckets))
-    return len(touched)
+    return len({b for name, b in table_state(spark, path).files.items() if name not in kept})

@@ -59,7 +59,9 @@ def start_current_stream(raw_stream: DataFrame, table: str, checkpoint: str, ava
     """Keep the latest version of every complaint while versions arrive in any order."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = current_complaints(batch).persist()
+        latest = current_complaints(batch)
+        if table_state(batch.sparkSession, table) is not None:
+            latest = latest.persist()  # read twice when it is merged with earlier rows
         upsert_table(latest, table, "complaint_number", lambda old, new: current_complaints(old.unionByName(new)))
         latest.unpersist()
 

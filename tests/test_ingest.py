@@ -5,7 +5,7 @@ import os
 
 from complaintlake.plans import ingest
 from complaintlake.schemas import RAW_COLUMNS, RAW_SCHEMA
-from complaintlake.sources.tables import read_table
+from complaintlake.sources.tables import read_table, upsert_table
 from helpers import same_rows, spark_rows
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -89,6 +89,20 @@ def test_merge_writes_only_buckets_that_changed(spark, scratch):
     assert merged == stamps | {"late": "20260103000000"}
 
 
+def test_the_first_rows_of_a_table_are_not_merged_again(spark, scratch):
+    merges = []
+
+    def keep_new(old, new):
+        merges.append(1)
+        return old.join(new, "complaint_number", "left_anti").unionByName(new)
+
+    first, later = _current(spark, a="20260101000000", b="20260101000000"), _current(spark, a="20260102000000", c=None)
+    assert 1 <= upsert_table(first, scratch, "complaint_number", keep_new) <= 2 and not merges
+    assert 1 <= upsert_table(later, scratch, "complaint_number", keep_new) <= 2 and merges
+    stamps = {r["complaint_number"]: r["dobrundate"] for r in read_table(spark, scratch).collect()}
+    assert stamps == {"a": "20260102000000", "b": "20260101000000", "c": None}
+
+
 def test_quarantined_lines_are_kept_with_reason(spark, scratch):
     t = dt.datetime(2026, 7, 1)
     body = page({"complaint_number": "1"}) + "\n" + ",".join(["short"] * 3) + '\n"cut'
