@@ -90,7 +90,14 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
         F.col("page_id").cast("long").alias("__page_id"),
     )
     order = ["dobrundate", "__source", "__fetched_at", "__page_id"]
-    return _latest_by_key(cur.unionByName(new), order, _VALUE_COLUMNS).select(*RAW_COLUMNS)
+
+    def latest(df: DataFrame, name: str) -> DataFrame:
+        return _latest_by_key(df, order, _VALUE_COLUMNS).select("complaint_number", F.struct(*order, *_VALUE_COLUMNS).alias(name))
+
+    # a join, not a union: current rows that were just grouped by complaint number aren't shuffled again
+    both = latest(cur, "__old").join(latest(new, "__new"), "complaint_number", "full")
+    merged = both.select("complaint_number", F.greatest("__old", "__new").alias("__v"))
+    return merged.select("complaint_number", "__v.*").select(*RAW_COLUMNS)
 
 
 def complaint_history(raw: DataFrame) -> DataFrame:

@@ -86,6 +86,24 @@ def test_merge_prefers_newer_stamp_then_page_then_later_fetch(spark):
     assert {r["complaint_number"]: r["status"] for r in twice.collect()} == merged
 
 
+def test_merge_keeps_its_order_with_repeated_numbers_and_missing_stamps(spark):
+    rows = [(None, "none", "2"), ("1", "old", "1"), ("1", "new", "2"), ("2", "kept", "1"), ("3", "cur", None), ("4", "alone", None)]
+    current = raw(spark, [{"complaint_number": n, "status": s, "dobrundate": d} for n, s, d in rows])
+    rows = [(None, "none", "3"), ("1", "page", "1"), ("2", "page", None), ("3", "page", None), ("5", "first", "1"), ("5", "repeat", "1")]
+    pages = raw(spark, [{"complaint_number": n, "status": s, "dobrundate": d} for n, s, d in rows])
+    pages = pages.selectExpr("*", "cast(null as timestamp_ntz) fetched_at", "if(status = 'repeat', 2L, null) page_id")
+    merged = [(r["complaint_number"], r["status"]) for r in versions.merge_versions(current, pages).collect()]
+    assert sorted(merged) == [("1", "new"), ("2", "kept"), ("3", "page"), ("4", "alone"), ("5", "repeat")]
+
+
+def test_merge_does_not_shuffle_the_current_rows_again(spark):
+    feed = raw(spark, [{"complaint_number": "1", "dobrundate": "1"}])
+    incoming = feed.selectExpr("*", "cast(null as timestamp_ntz) fetched_at", "0L page_id")
+    plan = versions.merge_versions(versions.current_complaints(feed), incoming)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("FullOuter") if "FullOuter" in plan else (plan, "")
+    assert "Exchange" not in above and below.count("Exchange hashpartitioning") == 2  # one for each side
+
+
 def brute_force_backlog(rows):
     dates = sorted({r["dobrundate"][:8] for r in rows if r["complaint_number"]})
     out = []
