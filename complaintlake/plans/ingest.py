@@ -128,11 +128,10 @@ def merge_into_current(spark: SparkSession, published: DataFrame, incoming: Data
     ``incoming`` the landed page rows with ``fetched_at`` and ``page_id``.  Rows that
     the table holds already are left alone, so the same input changes nothing.
     """
-    latest = merge_versions(published, incoming)
+    changed = merge_versions(published, incoming)
     if table_state(spark, table) is not None:
-        latest = latest.subtract(read_table(spark, table))
-    ensure_checkpoint_dir(spark)
-    changed = latest.checkpoint()  # read twice below
+        ensure_checkpoint_dir(spark)
+        changed = changed.subtract(read_table(spark, table)).checkpoint()  # read twice when it is merged with earlier rows
 
     def combine(old: DataFrame, new: DataFrame) -> DataFrame:
         fetched = new.select("*", F.lit(None).alias("fetched_at"), F.lit(None).alias("page_id"))

@@ -89,6 +89,15 @@ def test_merge_writes_only_buckets_that_changed(spark, scratch):
     assert merged == stamps | {"late": "20260103000000"}
 
 
+def test_only_a_merge_into_stored_rows_is_checkpointed(spark, scratch, monkeypatch):
+    published, stored = _current(spark, a="20260101000000"), []
+    no_pages = published.limit(0).selectExpr("*", "cast(null as timestamp_ntz) fetched_at", "0L page_id")
+    checkpoint = type(published).checkpoint
+    monkeypatch.setattr(type(published), "checkpoint", lambda df, *a: stored.append(1) or checkpoint(df, *a))
+    assert [ingest.merge_into_current(spark, published, no_pages, scratch) for _ in range(2)] == [1, 0]
+    assert len(stored) == 1
+
+
 def test_the_first_rows_of_a_table_are_not_merged_again(spark, scratch):
     merges = []
 
