complaint_history: deal the versions by complaint once

Symptom: all versions were shuffled by complaint and stamp to drop repeats, and then again by complaint to put them in order.
Evidence: over 0.07 GB (2,639,123 rows), 574 MB were shuffled in two shuffles of about the same size, with 823 seconds of JVM CPU a GB; only 1.5 % of the rows were repeats.
Fix: one shuffle by complaint number serves both steps. A count over that one column comes first; if a complaint has more than 10,000 rows, repeats are still dropped before rows meet in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 959 -> 878 s, shuffle 5.84 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.58 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 5707 -> 5372 s, shuffle 35.20 -> 18.75 GB, spill 13.13 -> 0.00 GB, read 8.68 -> 9.54 GB, longest task 68 -> 35 s, peak JVM execution memory of a task 872 -> 403 MB; with hot keys, at 1 GB of input CPU 1182 -> 1173 s, shuffle 5.81 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.57 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -100,20 +100,24 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.select("complaint_number", "__v.*").select(*RAW_COLUMNS)
 
 
+ROWS_TOGETHER = 10_000  # rows of one complaint, a few megabytes, that one task may take as they are
+
+
 def complaint_history(raw: DataFrame) -> DataFrame:
     """Every state in which a complaint was published and the period for which it held.
 
     Consecutive versions that agree in all columns but the stamp form one period.
     ``valid_from`` is the stamp of its first version, ``valid_to`` that of the
     next period, NULL for the current one.  The window runs over one row per
-    complaint and stamp, so repeated rows never gather in one task.
+    complaint and stamp.  If a complaint has more than ``ROWS_TOGETHER`` rows, repeated
+    ones are reduced before they are dealt by complaint, so they never gather in one task.
     """
     states = [c for c in RAW_COLUMNS if c not in ("complaint_number", "dobrundate")]
-    versions = (
-        raw.where(F.col("complaint_number").isNotNull())
-        .groupBy("complaint_number", "dobrundate")
-        .agg(F.max(F.struct(*_VALUE_COLUMNS)).alias("state"))
-    )
+    rows = raw.where(F.col("complaint_number").isNotNull())
+    most = rows.groupBy("complaint_number").count().agg(F.max("count")).first()[0]
+    if most is None or most <= ROWS_TOGETHER:
+        rows = rows.repartition("complaint_number")  # serves the grouping and the window: one shuffle, not two
+    versions = rows.groupBy("complaint_number", "dobrundate").agg(F.max(F.struct(*_VALUE_COLUMNS)).alias("state"))
     in_order = Window.partitionBy("complaint_number").orderBy(F.col("dobrundate").asc_nulls_first())
     periods = versions.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
     return periods.select(

@@ -176,3 +176,16 @@ def test_history_folds_equal_versions_into_periods(spark):
         ("1", "ACTIVE", "Q", day(5), None),
         ("2", "ACTIVE", None, day(1), None),
     }
+
+
+def test_history_is_shuffled_once_unless_a_complaint_has_very_many_rows(spark, monkeypatch):
+    rows = [{"complaint_number": n, "dobrundate": d, "status": s} for n, d, s in [("1", "1", "A"), ("1", None, "A"), ("1", "2", None), (None, "1", "A"), ("2", "1", "B")]]
+    feed = raw(spark, [*rows, *rows, rows[0] | {"status": "B"}])
+    histories = []
+    for most, shuffles in ((6, 2), (7, 1)):  # complaint 1 has seven rows
+        monkeypatch.setattr(versions, "ROWS_TOGETHER", most)
+        history = versions.complaint_history(feed)
+        assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == shuffles
+        histories.append(sorted((r.complaint_number, r.valid_from or "", r.valid_to, r.status) for r in history.collect()))
+    assert histories[0] == histories[1] == [("1", "", "1", "A"), ("1", "1", "2", "B"), ("1", "2", None, None), ("2", "1", None, "B")]
+    assert versions.complaint_history(feed.limit(0)).count() == 0
